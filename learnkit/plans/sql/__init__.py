@@ -16,7 +16,7 @@ _DIR = os.path.dirname(os.path.abspath(__file__))
 def reference_sql(name: str) -> str:
     with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{([a-z_][a-z0-9_]*)\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def available() -> list[str]:
