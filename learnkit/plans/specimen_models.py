@@ -90,3 +90,27 @@ def mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).select(
         "specimen_id", "species", F.element_at(names, F.col("prediction").cast("int") + 1).alias("prediction")
     )
+
+
+def boosted_trees(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Second-order boosted trees (20 rounds, learning rate 0.1); -999.0 and null
+    are missing and each split learns their side.  Saves the booster."""
+    from learnkit.models.boosting import NewtonBooster, fit_newton_boost
+    from learnkit.plans.specimens import canonical_species
+    from learnkit.sources import tables
+
+    df = tables.specimens(spark, data_dir).withColumn("species", canonical_species()).where(F.col("species").isNotNull())
+    names = [r[0] for r in df.select("species").distinct().orderBy("species").collect()]
+    label = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("species")) - 1
+    df = df.withColumn("y", label.cast("int"))
+    train, test = train_test(df, "specimen_id", 0.7, SEED)
+    model = fit_newton_boost(train, MEASUREMENTS, "y", len(names), rounds=20, eta=0.1, max_depth=3)
+    model.labels = names
+    model.save(spark, model_path or work_dir(spark, "specimen_boosted_trees") + "/booster")
+    out = NewtonBooster.load(spark, model_path) if model_path else model
+    scored = out.transform(test)
+    lookup = F.array(*[F.lit(n) for n in names])
+    return scored.select(
+        "specimen_id", "species", F.element_at(lookup, F.col("prediction") + 1).alias("prediction"),
+        F.col("confidence").alias("probability"),
+    )
