@@ -27,7 +27,7 @@ from learnkit.functions.text import code_points
 def _positions(df: DataFrame, key: str, text: Column, n: int) -> DataFrame:
     """(key, i, c, ctx_0 .. ctx_{n-1}) per code point; ctx_o is the preceding o code points."""
     chars = df.select(key, *[c for c in df.columns if c != key], code_points(text).alias("_cp"))
-    pos = chars.select("*", F.posexplode("_cp").alias("i", "c"))
+    pos = chars.select("*", F.posexplode_outer("_cp").alias("i", "c")).where(F.col("c").isNotNull())
     ctx = [
         F.when(F.col("i") >= o, F.array_join(F.slice(F.col("_cp"), F.col("i") - o + 1, o), "")).alias(f"ctx_{o}")
         if o > 0

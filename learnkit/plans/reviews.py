@@ -116,7 +116,9 @@ def sequences_flat(spark: SparkSession, data_dir: str, max_len: int = SEQUENCE_L
 def char_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """64-bit SimHash over code points, MurmurHash64A (seed 0) per code point."""
     docs = _with_text(spark, data_dir).select("review_id", "review")
-    chars = docs.select("review_id", F.explode(tx.code_points(F.col("review"))).alias("ch"))
+    chars = docs.select("review_id", F.explode_outer(tx.code_points(F.col("review"))).alias("ch")).where(
+        F.col("ch").isNotNull()
+    )
     counted = chars.groupBy("review_id", "ch").agg(F.count(F.lit(1)).alias("w"))
     hashed = counted.withColumn("h", murmur64a_utf8(F.col("ch")))
     fp = sim.simhash(hashed, "review_id", "h", "w")
@@ -127,10 +129,14 @@ def char_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash over 3-token shingles of cleaned, lower-cased text (MD5 per shingle)."""
-    docs = _with_text(spark, data_dir).select(
-        "review_id", tx.shingles(tx.tokenize(tx.clean_text(F.col("review"))), 3).alias("sh")
-    )
-    counted = docs.select("review_id", F.explode("sh").alias("shingle")).groupBy("review_id", "shingle").agg(
+    # Tokens become a column first: inside the shingle lambda a column is read
+    # once per row, while an inline expression would be re-evaluated per shingle.
+    toks = _with_text(spark, data_dir).select("review_id", tx.tokenize(tx.clean_text(F.col("review"))).alias("tokens"))
+    docs = toks.select("review_id", tx.shingles(F.col("tokens"), 3).alias("sh"))
+    # explode_outer keeps the optimizer from inferring a non-empty filter that
+    # would evaluate the shingle array a second time.
+    shingled = docs.select("review_id", F.explode_outer("sh").alias("shingle")).where(F.col("shingle").isNotNull())
+    counted = shingled.groupBy("review_id", "shingle").agg(
         F.count(F.lit(1)).alias("w")
     )
     hashed = counted.withColumn("h", md5_64(F.col("shingle")))

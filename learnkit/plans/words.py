@@ -25,7 +25,8 @@ def nearest_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tokens of all reviews: cleaned, lower-cased, white-space split."""
     reviews = tables.reviews(spark, data_dir).where(F.col("review").isNotNull())
-    return reviews.select(F.explode(tx.tokenize(tx.clean_text(F.col("review")))).alias("token")).distinct()
+    toks = reviews.select(F.explode_outer(tx.tokenize(tx.clean_text(F.col("review")))).alias("token"))
+    return toks.where(F.col("token").isNotNull()).distinct()
 
 
 def oov_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
