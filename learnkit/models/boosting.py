@@ -154,7 +154,8 @@ def _softmax(margins: Sequence[Column]) -> list[Column]:
 
 
 def _best_split(hist: dict, total: tuple, reg_lambda: float, gamma: float, min_child_weight: float, nbins: list[int]):
-    """hist[(j, bin)] = (g, h) with bin -1 for missing; returns (gain, j, cut, missing_left) or None."""
+    """hist[(j, bin)] = (g, h) with bin -1 for missing; returns
+    (gain, j, cut, missing_left, left sums, right sums) or None."""
     big_g, big_h = total
     parent = big_g * big_g / (big_h + reg_lambda)
     best = None
@@ -172,7 +173,7 @@ def _best_split(hist: dict, total: tuple, reg_lambda: float, gamma: float, min_c
                     continue
                 gain = 0.5 * (lg * lg / (lh + reg_lambda) + rg * rg / (rh + reg_lambda) - parent) - gamma
                 if gain > 1e-12 and (best is None or gain > best[0] + 1e-12):
-                    best = (gain, j, cut, mleft)
+                    best = (gain, j, cut, mleft, (lg, lh), (rg, rh))
     return best
 
 
@@ -217,7 +218,15 @@ def fit_newton_boost(
         )
         trees = [Tree() for _ in range(k_cls)]
         open_nodes = [{0} for _ in range(k_cls)]
+        child_sums: list[dict] = [dict() for _ in range(k_cls)]
         for depth in range(max_depth + 1):
+            if depth == max_depth:
+                # Leaves at the deepest level take the sums found when their parent split.
+                for k in range(k_cls):
+                    for n in open_nodes[k]:
+                        g_sum, h_sum = child_sums[k][n]
+                        trees[k].leaves[n] = -g_sum / (h_sum + reg_lambda) * eta
+                break
             rows = step.select(
                 F.explode(
                     F.array(*[
@@ -241,19 +250,20 @@ def fit_newton_boost(
                     totals[key] = (tg + hr["g"], th + hr["h"])
             level_splits = [dict() for _ in range(k_cls)]
             for k in range(k_cls):
+                child_sums[k] = {}
                 for n in sorted(open_nodes[k]):
                     tot = totals.get((k, n))
                     if tot is None:
                         continue
-                    best = None
-                    if depth < max_depth:
-                        best = _best_split(hist[(k, n)], tot, reg_lambda, gamma, min_child_weight, nbins)
+                    best = _best_split(hist[(k, n)], tot, reg_lambda, gamma, min_child_weight, nbins)
                     if best is None:
                         trees[k].leaves[n] = -tot[0] / (tot[1] + reg_lambda) * eta
                     else:
-                        _, j, cut, mleft = best
+                        _, j, cut, mleft, left_sums, right_sums = best
                         trees[k].splits[n] = (j, cut, mleft)
                         level_splits[k][n] = (j, cut, mleft)
+                        child_sums[k][2 * n + 1] = left_sums
+                        child_sums[k][2 * n + 2] = right_sums
                 open_nodes[k] = {c for n in level_splits[k] for c in (2 * n + 1, 2 * n + 2)}
             if not any(level_splits):
                 break
