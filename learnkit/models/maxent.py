@@ -108,6 +108,9 @@ def fit_maxent(
         )
         if (r + 1) % checkpoint_every == 0 or r == rounds - 1:
             weights = weights.checkpoint(eager=True)
+        else:
+            # Kept between checkpoints so the next round does not recompute this one.
+            weights = weights.persist()
     return weights
 
 
