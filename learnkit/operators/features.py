@@ -192,42 +192,3 @@ def index_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def category_sizes(index: DataFrame) -> dict:
     """Number of indexed values per column (driver-side, one row per column)."""
     return {r["column_name"]: int(r["n"]) for r in index.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def apply_index(
-    df: DataFrame, index: DataFrame, cols: Sequence[str], sizes: dict, suffix: str = "_idx"
-) -> DataFrame:
-    """Replace each column by its index; nulls and unseen values get the column's size.
-
-    One join per column on (value) against that column's slice of the index.
-    Each slice is a shuffle join by default; adaptive execution turns small
-    slices into broadcasts at run time and splits skewed partitions.
-    """
-    out = df
-    for c in cols:
-        slice_c = index.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("index").alias(f"_i_{c}")
-        )
-        out = out.join(slice_c, out[c].cast("string") == slice_c[f"_v_{c}"], "left").drop(f"_v_{c}")
-        out = out.withColumn(
-            c + suffix, F.coalesce(F.col(f"_i_{c}"), F.lit(int(sizes.get(c, 0)))).cast("int")
-        ).drop(f"_i_{c}")
-    return out
-
-
-def one_hot_active(df: DataFrame, cols: Sequence[str], sizes: dict, suffix: str = "_idx") -> tuple[DataFrame, int]:
-    """Assemble per-column indicator slots into one sparse vector's positions.
-
-    Column j owns ``sizes[j]`` slots after all earlier columns; index i < size
-    sets slot offset_j + i, the extra (null/unseen) category sets nothing.
-    Returns the DataFrame with ``active`` (ascending positions) and the size.
-    """
-    offset = 0
-    parts = []
-    for c in cols:
-        m = int(sizes.get(c, 0))
-        idx = F.col(c + suffix)
-        parts.append(F.when(idx < F.lit(m), idx + F.lit(offset)))
-        offset += m
-    active = F.filter(F.array(*parts), lambda x: x.isNotNull())
-    return df.withColumn("active", active.cast("array<int>")), offset

@@ -88,3 +88,16 @@ def test_tfrecord_roundtrip(spark):
     have = [(r["id"], r["species"], r["sepal_length"], r["sepal_width"], r["petal_length"], r["petal_width"],
              None if r["measures"] is None else tuple(r["measures"])) for r in got]
     assert sorted(have, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (roundtrips.libsvm_roundtrip, "specimen_libsvm_roundtrip"),
+    (roundtrips.tfrecord_roundtrip, "tfrecord_roundtrip"),
+], ids=["libsvm", "tfrecord"])
+def test_roundtrips_match_reference_sql(spark, job, sql):
+    from conftest import assert_same
+    from learnkit.plans.sql import reference_sql
+
+    d = sf_dir("odd")
+    rows, _ = duck(reference_sql(sql), d)
+    assert_same(job(spark, d), rows, digits=6)

@@ -105,3 +105,16 @@ def test_click_prediction(spark, data_dir):
     n_test, _ = duck("SELECT count(*) FROM impressions_test", data_dir)
     assert len(rows) == n_test[0][0] == len({r["id"] for r in rows})
     assert all(0 <= r["probability1"] <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (digits.binarize, "digit_binarize"),
+    (digits.ordered_holdout_parts, "digit_ordered_holdout"),
+], ids=["binarize", "holdout"])
+def test_digit_features_match_reference_sql(spark, job, sql):
+    from conftest import assert_same
+    from learnkit.plans.sql import reference_sql
+
+    d = sf_dir("sf0.1")
+    rows, _ = duck(reference_sql(sql), d)
+    assert_same(job(spark, d), rows)
