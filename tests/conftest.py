@@ -13,8 +13,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from learnkit.session import build_session  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLES = [
@@ -29,6 +27,8 @@ def sf_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from learnkit.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         master="local[4]", shuffle_partitions=8, checkpoint_dir=os.path.join(scratch, "ck")
