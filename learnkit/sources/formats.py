@@ -82,3 +82,41 @@ def read_wide_csv(
         F.lit(None).cast("int").alias("label"),
         F.transform(F.col("f"), lambda x: x.cast("double")).alias("features"),
     )
+
+
+# ------------------------------------------------------------ generic CSV
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = False) -> DataFrame:
+    """Typed headerless CSV with ``schema``, or header CSV read as strings."""
+    reader = spark.read.option("header", header)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", False).csv(path)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", single_file: bool = False) -> None:
+    """CSV sink, one file per task; ``single_file`` funnels through one task on request only."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode(mode).option("header", header).csv(path)
+
+
+def export_predictions(
+    df: DataFrame,
+    path: str,
+    prediction_col: str,
+    id_col: str | None = None,
+    order_by: Sequence[str] = (),
+    header: bool = True,
+    id_name: str = "id",
+) -> DataFrame:
+    """Write 'id,prediction' lines.  Without an id column, rows are numbered
+    from 1 in ``order_by`` order (a total order) by a distributed global
+    position, not a one-task window.  Returns what was written."""
+    from learnkit.operators.ordering import global_position
+
+    if id_col is None:
+        numbered = global_position(df, [F.col(c).asc() for c in order_by], "position")
+        out = numbered.select(F.col("position").alias(id_name), F.col(prediction_col).alias("prediction"))
+    else:
+        out = df.select(F.col(id_col).alias(id_name), F.col(prediction_col).alias("prediction"))
+    write_csv(out, path, header=header)
+    return out

@@ -101,3 +101,19 @@ def test_roundtrips_match_reference_sql(spark, job, sql):
     d = sf_dir("odd")
     rows, _ = duck(reference_sql(sql), d)
     assert_same(job(spark, d), rows, digits=6)
+
+
+def test_csv_helpers_and_numbered_export(spark, tmp_path):
+    from learnkit.sources.formats import export_predictions, read_csv, write_csv
+
+    # Made-up scores for the test.
+    df = spark.createDataFrame([(f"r{i:02d}", i % 3) for i in range(25)], "key string, pred int")
+    written = export_predictions(df, str(tmp_path / "p"), "pred", order_by=["key"]).collect()
+    assert sorted(r["id"] for r in written) == list(range(1, 26))
+    by_id = {r["id"]: r["prediction"] for r in written}
+    assert [by_id[i + 1] for i in range(25)] == [i % 3 for i in range(25)]
+    write_csv(df, str(tmp_path / "c"))
+    back = read_csv(spark, str(tmp_path / "c"), header=True).collect()
+    assert sorted((r["key"], int(r["pred"])) for r in back) == sorted((f"r{i:02d}", i % 3) for i in range(25))
+    typed = read_csv(spark, str(tmp_path / "c"), schema="key string, pred int", header=True).collect()
+    assert all(isinstance(r["pred"], int) for r in typed)
