@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_chunks(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Whole texts (nulls as empty ones) in runs of about ``chars`` characters, with the place of the first."""
+    first, size, held = 0, 0, []
+    for i, text in enumerate(texts):
+        held.append(text or "")
+        size += len(held[-1])
+        if size > chars:
+            yield first, held
+            first, size, held = i + 1, 0, []
+    if held:
+        yield first, held
+
+
 def crc_mod(id_column: str, n: int):
     """crc32 of the id written as text, modulo ``n``: the fold of a row."""
     return F.crc32(F.col(id_column).cast("string")) % n

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnkit.llm import language_profiles, phrase_index, sequence_packing
+from learnkit.llm import language_profiles, phrase_index, pseudonyms, quality_vote, sequence_packing, toxicity
 from learnkit.llm.corpus import crc_mod, read
 
 
@@ -21,6 +21,31 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return f.read()
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that pseudonyms depend on: spark.learnkit.pseudonymKey, which real use must set."""
+    return spark.conf.get("spark.learnkit.pseudonymKey", "unset")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(read(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules, weighed by their accuracy, keep it."""
+    return quality_vote.assess(read(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model learned from the labels of four of five folds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(crc_mod("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.letter_model(docs)
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
+    weights, intercept = toxicity.learn(docs.where(~held_out).join(labels, "doc_id"), model)
+    return toxicity.score(docs.withColumn("held_out", held_out), model, weights, intercept, dropped=("text",))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2048."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

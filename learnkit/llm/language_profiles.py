@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnkit.llm.corpus import text_chunks
+
 PROFILE = 400
 CODE_BITS = 22
-CHUNK_CHARS = 1_000_000
 _LETTERS: np.ndarray | None = None
 
 
@@ -32,19 +33,6 @@ def _is_letter(points: np.ndarray) -> np.ndarray:
     return _LETTERS[points]
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Whole texts in runs of about CHUNK_CHARS characters, with the place of the first."""
-    first, size, held = 0, 0, []
-    for i, text in enumerate(texts):
-        held.append(text or "")
-        size += len(held[-1])
-        if size > CHUNK_CHARS:
-            yield first, held
-            first, size, held = i + 1, 0, []
-    if held:
-        yield first, held
-
-
 def count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, n-gram code, count) for every distinct n-gram of every text."""
     joined = " ".join(t.lower() for t in texts)
@@ -84,7 +72,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             languages, texts = (c.to_pylist() for c in batch.columns)
-            for first, chunk in _chunks(texts):
+            for first, chunk in text_chunks(texts):
                 number, code, count = count_ngrams(chunk)
                 names = np.array(languages[first:first + len(chunk)], object)[number]
                 for name in set(languages[first:first + len(chunk)]):
@@ -143,7 +131,7 @@ def predict_language(docs: DataFrame, profiles: DataFrame, text: str = "text", s
         names = [n for n, _, _ in sent.value]
         for batch in batches:
             best, score = [], []
-            for _, chunk in _chunks(batch.column(batch.num_columns - 1).to_pylist()):
+            for _, chunk in text_chunks(batch.column(batch.num_columns - 1).to_pylist()):
                 lettered = [any(map(str.isalpha, t)) for t in chunk]
                 far = out_of_place(chunk, ranks, size) if names else None
                 for i, known in enumerate(lettered):
