@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnkit.llm import language_profiles, phrase_index, pseudonyms, quality_vote, sequence_packing, toxicity
+from learnkit.llm import (
+    language_profiles,
+    page_text,
+    phrase_index,
+    pseudonyms,
+    quality_vote,
+    sequence_packing,
+    toxicity,
+    web_archive,
+)
 from learnkit.llm.corpus import crc_mod, read
 
 
@@ -21,6 +30,25 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return f.read()
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and report what each capture holds.
+
+    The pages carry no time of capture, so each is dated by its number in
+    seconds from the start of 2026.
+    """
+    seconds = F.timestamp_seconds(F.lit(1767225600) + F.coalesce("page_id", F.lit(0)))
+    pages = read(spark, data_dir, "pages").withColumn("captured", F.date_format(seconds, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    return web_archive.archive_and_index(pages).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long"), "url_key", "captured", "range", "position",
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(read(spark, data_dir, "pages"))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret that pseudonyms depend on: spark.learnkit.pseudonymKey, which real use must set."""
     return spark.conf.get("spark.learnkit.pseudonymKey", "unset")
