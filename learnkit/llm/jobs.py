@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnkit.llm import (
     language_profiles,
+    near_copies,
     page_text,
     phrase_index,
     pseudonyms,
@@ -74,6 +75,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs.withColumn("held_out", held_out), model, weights, intercept, dropped=("text",))
 
 
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by shared three-word shingles."""
+    found = near_copies.near_copies(read(spark, data_dir, "documents"))
+    return found.withColumnRenamed("component", "component_id")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2048."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
