@@ -18,6 +18,7 @@ from learnkit.llm import (
     phrase_index,
     pseudonyms,
     quality_vote,
+    repeated_passages,
     sequence_packing,
     toxicity,
     web_archive,
@@ -75,6 +76,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs.withColumn("held_out", held_out), model, weights, intercept, dropped=("text",))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return repeated_passages.without_repeats(read(spark, data_dir, "documents"))
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by shared three-word shingles."""
     found = near_copies.near_copies(read(spark, data_dir, "documents"))
