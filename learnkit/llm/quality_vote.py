@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from learnkit.llm.corpus import stage
 
 SPACE = r"[\x20\x09-\x0D]+"
+TRUST = 10.0
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -98,8 +99,10 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 60) -> list[tup
     The first kind are good texts; each further one has the fault that one rule
     looks for, as texts bad in different ways get different votes.  Starts from
     texts with a vote against them having just that fault, then re-estimates how
-    each rule votes and what each text is until both settle.  One virtual text
-    per vote keeps the estimates finite.
+    each rule votes and what each text is until both settle.  Abstaining says
+    nothing either way.  One virtual text per vote keeps the estimates finite.  A fault that only one rule sees could
+    as well be that rule's error on good texts, so votes against these are taken
+    to be TRUST times rarer than counted.
     """
     width = len(next(iter(patterns), ()))
     against = {v: [i + 1 for i, x in enumerate(v) if x < 0] or [0] for v in patterns}
@@ -108,14 +111,18 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 60) -> list[tup
     for _ in range(rounds):
         kinds = []
         for c in range(width + 1):
-            seen = [{-1: 1.0, 0: 1.0, 1: 1.0} for _ in range(width)]
+            seen = [{-1: 1.0, 1: 1.0} for _ in range(width)]
             mass = 1.0
             for votes, n in patterns.items():
                 part = n * share[votes][c]
                 mass += part
                 for s, v in zip(seen, votes):
-                    s[v] += part
-            kinds.append((log(mass), [{v: log(x / sum(s.values())) for v, x in s.items()} for s in seen]))
+                    if v:
+                        s[v] += part
+            if c == 0:
+                for s in seen:
+                    s[1] *= TRUST
+            kinds.append((log(mass), [{0: 0.0} | {v: log(x / sum(s.values())) for v, x in s.items()} for s in seen]))
         for votes in patterns:
             fit = [p + sum(s[v] for s, v in zip(seen, votes)) for p, seen in kinds]
             odds = [exp(f - max(fit)) for f in fit]

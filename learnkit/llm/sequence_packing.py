@@ -190,37 +190,36 @@ def cover_histogram(demand: np.ndarray, capacity: int, rounds: int) -> list[tupl
     return [(steps[name], x) for name, x in plan.items()]
 
 
+def best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Best fit decreasing over a histogram: sequences filled alike are handled together."""
+    open_: dict[int, list[tuple[dict[int, int], int]]] = {capacity: []}
+    for size in map(int, np.flatnonzero(left)[::-1]):
+        todo = int(left[size])
+        while todo:
+            room = min((r for r, held in open_.items() if r >= size and held), default=capacity)
+            chosen, times = open_[room].pop() if open_[room] else ({}, todo)
+            n = min(todo, room // size)
+            used = min(times, todo // n)
+            if used < times and chosen:
+                open_[room].append((chosen, times - used))
+            open_.setdefault(room - n * size, []).append((chosen | {size: n}, used))
+            todo -= n * used
+    return [p for held in open_.values() for p in held]
+
+
 def plan_sequences(demand: np.ndarray, capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
-    """Whole sequences that hold every piece: configurations and how often each is used."""
-    left, plan = demand.astype(np.int64).copy(), []
+    """Whole sequences that hold every piece: configurations and how often each is used.
 
-    def use(chosen: dict[int, int], most: int) -> None:
-        times = min(most, *(int(left[size]) // n for size, n in chosen.items()))
-        if times > 0:
+    Of the linear program's solution, full sequences are taken, rounded down.
+    """
+    left, plan = demand.astype(np.int64).copy(), []
+    for chosen, x in cover_histogram(left, capacity, rounds):
+        times = min(int(x), *(int(left[size]) // n for size, n in chosen.items()))
+        if times > 0 and sum(size * n for size, n in chosen.items()) == capacity:
             plan.append((chosen, times))
             for size, n in chosen.items():
                 left[size] -= n * times
-
-    for chosen, x in sorted(cover_histogram(left, capacity, rounds), key=lambda p: -sum(s * n for s, n in p[0].items())):
-        use(chosen, int(x))
-    while left.any():  # best fit, longest first; every turn uses up what it can of a length
-        chosen, room = {}, capacity
-        while room and len(fits := np.flatnonzero(left[:room + 1])):
-            size = int(fits[-1])
-            n = min(int(left[size]), room // size)
-            chosen[size], room = n, room - n * size
-            rest = left[:room + 1].copy()
-            rest[[s for s in chosen if s <= room]] = 0
-            if not rest.any():
-                break
-            fits = np.flatnonzero(rest)
-            size = int(fits[-1])
-            n = min(int(left[size]), room // size)
-            chosen[size], room = n, room - n * size
-            if any(s <= room and left[s] for s in chosen):
-                break
-        use(chosen, int(left.max()))
-    return plan
+    return plan + best_fit(left, capacity)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
