@@ -1,8 +1,7 @@
-"""Shared fixtures: one local session, the test-data folder and a DuckDB oracle."""
+"""Shared fixtures: one local session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -13,16 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-TABLES = [
-    "impressions", "impressions_test", "reviews", "review_lines", "digit_images",
-    "specimens", "short_messages", "lexicon", "word_vectors",
-]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, name)
+from helpers import sf_dir
 
 
 @pytest.fixture(scope="session")
@@ -45,37 +35,3 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return sf_dir("sf0.001")
-
-
-def duck(sql: str, data_dir: str):
-    """Run ``sql`` in DuckDB with every table of ``data_dir`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall(), [d[0] for d in con.description]
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def rows_of(df, digits: int = 9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def assert_same(spark_df, duck_rows, digits: int = 9):
-    got = rows_of(spark_df, digits)
-    want = sorted((tuple(_norm(v, digits) for v in r) for r in duck_rows), key=repr)
-    assert len(got) == len(want), (len(got), len(want), got[:5], want[:5])
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

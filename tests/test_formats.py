@@ -5,7 +5,7 @@ import struct
 import numpy as np
 import pytest
 
-from conftest import duck, sf_dir
+from helpers import duck, sf_dir
 from learnkit.plans import roundtrips
 from learnkit.sources import tfrecord as tfr
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import duck, sf_dir
+from helpers import duck, sf_dir
 from learnkit.models.maxent import fit_maxent, score_maxent
 from learnkit.plans import click_models
 from learnkit.sources.tables import CLICK_MODEL_COLUMNS

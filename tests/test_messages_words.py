@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, sf_dir
+from helpers import assert_same, duck, sf_dir
 from learnkit.operators import segmentation as seg
 from learnkit.plans import messages as ms
 from learnkit.plans import words as wd

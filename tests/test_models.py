@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, sf_dir
+from helpers import duck, sf_dir
 from learnkit.operators import evaluation as ev
 from learnkit.plans import click_models, digits, review_models, specimen_models
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from conftest import assert_same, duck, sf_dir
+from helpers import assert_same, duck, sf_dir
 from learnkit.functions.hashing import murmur3_32, murmur64a
 from learnkit.plans import reviews as rv
 from learnkit.plans.sql import reference_sql

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from helpers import assert_same, duck
 from learnkit.plans import specimens as sp
 from learnkit.plans.sql import reference_sql
 
