@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from math import exp
 
 import numpy as np
@@ -30,7 +30,7 @@ from learnkit.llm.corpus import stage, text_chunks
 FEATURE_BITS = 18
 MAX_LABELLED = 20_000
 MIN_TEXTS = 3  # labelled texts a feature must occur in
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 # Letters that digits and symbols commonly stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -38,6 +38,8 @@ LOOKALIKES = {
 }
 SUBSTITUTE, DROP, DROP_REPEAT = -1.0, -6.0, -0.5  # log-probabilities of the channel
 _EDGES = ".,;:?!\"'()[]{}<>*#%&|-_/\\~`^=…«»“”‘’¡¿"
+_LEADING_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES)
+_STRETCHED = re.compile(r"(.)\1\1")
 _PADDING = set(" .-_*'~,/")
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*~]{1,2}(?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
 _SYMBOLS = 64
@@ -109,12 +111,14 @@ def readings(token: str, model: np.ndarray) -> set[str]:
     """Words that a token holds: as written, and restored where its spelling is odd."""
     plain = token.strip(_EDGES)
     if plain.isalpha():
+        odd = _STRETCHED.search(plain) is not None
+        if not odd and token.startswith(plain):
+            return {plain}
         found = {plain}
-        odd = any(a == b == c for a, b, c in zip(plain, plain[1:], plain[2:]))
     else:
         found = {w for w in re.findall(r"[^\W\d_]+", plain) if len(w) > 2}
         odd = sum(map(str.isalpha, plain)) * 5 >= len(plain) * 2
-    disguised = token.rstrip(_EDGES).lstrip("".join(c for c in _EDGES if c not in LOOKALIKES))
+    disguised = token.rstrip(_EDGES).lstrip(_LEADING_EDGES)
     if odd and 3 <= len(plain) <= 40:
         found |= {restore(plain, model), restore(disguised, model)}
     elif 0 < len(plain) <= 40 and disguised != plain:
@@ -122,20 +126,33 @@ def readings(token: str, model: np.ndarray) -> set[str]:
     return {w for w in found if w}
 
 
-def features(words: Iterable[str]) -> set[int]:
-    """Hashed words and their first four and five letters."""
-    return {zlib.crc32(x.encode("utf-8", "replace")) >> (32 - FEATURE_BITS) for w in words for x in (w + " ", w[:4], w[:5])}
+def _hashed(part: str) -> int:
+    return zlib.crc32(part.encode("utf-8", "replace")) >> (32 - FEATURE_BITS)
 
 
 class TokenFeatures(dict):
-    """Features of a token, worked out once; only those in ``kept`` if given."""
+    """Features of a token, worked out once; only those in ``kept`` if given.
+
+    Features are the hashes of its words and of their first four and five letters.
+    """
 
     def __init__(self, model: np.ndarray, kept: dict[int, float] | None = None):
         super().__init__()
-        self.model, self.kept = model, kept
+        self.model, self.kept, self.beginnings = model, kept, {}
+
+    def _known(self, *parts: str) -> tuple[int, ...]:
+        found = map(_hashed, parts)
+        return tuple(found) if self.kept is None else tuple(f for f in found if f in self.kept)
 
     def __missing__(self, token: str) -> tuple[int, ...]:
-        found = tuple(f for f in features(readings(token, self.model)) if self.kept is None or f in self.kept)
+        found: tuple[int, ...] = ()
+        for word in readings(token, self.model):
+            first = word[:5]
+            if first not in self.beginnings:
+                if len(self.beginnings) >= CACHED_WORDS:
+                    self.beginnings.clear()
+                self.beginnings[first] = self._known(word[:4], first)
+            found += self._known(word + " ") + self.beginnings[first]
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[token] = found
