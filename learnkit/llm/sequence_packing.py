@@ -32,7 +32,7 @@ CAPACITY = 2048
 ROUNDS = 1000
 SHORT = 64
 SALTS = 64
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 # A space followed by more white space (or the end) may share a token with it.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 # The public pre-token pattern of byte-level BPE, and the bytes that stand for themselves in its vocabulary.
