@@ -231,8 +231,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     salt = F.pmod(F.xxhash64("key", "piece"), F.lit(SALTS)).cast("int")
     salted = pieces.withColumn("_salt", salt)
     counts = np.zeros((capacity + 1, SALTS), np.int64)
-    for size, part, n in salted.groupBy("length", "_salt").count().collect():  # at most capacity x SALTS rows
-        counts[size, part] = n
+    seen = salted.groupBy("length", "_salt").count().toArrow()  # at most capacity x SALTS rows
+    counts[seen["length"].to_numpy(), seen["_salt"].to_numpy()] = seen["count"].to_numpy()
     before = np.cumsum(counts, 1) - counts
     slots: dict[int, list[tuple[int, int, int, int]]] = {}
     next_rank, sequence = np.zeros(capacity + 1, np.int64), 0

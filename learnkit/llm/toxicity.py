@@ -74,8 +74,8 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     counts = np.full(_SYMBOLS**3, 0.05)
     found = docs.select(F.col(text).cast("string")).mapInArrow(run, "code long, n long")
-    for code, n in found.groupBy("code").agg(F.sum("n")).collect():  # at most 64^3 rows
-        counts[code] += n
+    summed = found.groupBy("code").agg(F.sum("n").alias("n")).toArrow()  # at most 64^3 rows
+    counts[summed["code"].to_numpy()] += summed["n"].to_numpy()
     counts = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
     return np.log(counts / counts.sum(2, keepdims=True)).astype(np.float32)
 
@@ -189,16 +189,16 @@ def learn(docs: DataFrame, model: np.ndarray, text: str = "text", label: str = "
     if len(present) < 2:
         return {}, 20.0 if 1.0 in present else -20.0
     seen = data.select(F.explode("on").alias("f")).groupBy("f").count().where(F.col("count") >= MIN_TEXTS)
-    place = {f: i for i, f in enumerate(sorted(r[0] for r in seen.collect()))}  # at most 2^FEATURE_BITS rows
+    place = np.sort(seen.select("f").toArrow()["f"].to_numpy())  # at most 2^FEATURE_BITS rows
 
     def vector(on: list[int]) -> SparseVector:
-        used = [place[f] for f in on if f in place]
-        return SparseVector(max(1, len(place)), used, [1.0] * len(used))
+        used = np.flatnonzero(np.isin(place, on))
+        return SparseVector(max(1, len(place)), used, np.ones(len(used)))
 
     fitted = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60).fit(
         data.select("label", F.udf(vector, VectorUDT())("on").alias("features")))
     weights = fitted.coefficients.toArray()
-    return {f: float(weights[i]) for f, i in place.items() if abs(weights[i]) > 1e-6}, float(fitted.intercept)
+    return {int(f): float(w) for f, w in zip(place, weights) if abs(w) > 1e-6}, float(fitted.intercept)
 
 
 def score(docs: DataFrame, model: np.ndarray, weights: dict[int, float], intercept: float, text: str = "text", dropped: tuple[str, ...] = ()) -> DataFrame:
