@@ -210,16 +210,22 @@ def best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]
 def plan_sequences(demand: np.ndarray, capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
     """Whole sequences that hold every piece: configurations and how often each is used.
 
-    Of the linear program's solution, full sequences are taken, rounded down.
+    Full sequences of the linear program's solution are taken, rounded down.  As
+    they may use up pieces that long ones need as partners, smaller shares of
+    the solution are tried as well; the fewest sequences win.
     """
-    left, plan = demand.astype(np.int64).copy(), []
-    for chosen, x in cover_histogram(left, capacity, rounds):
-        times = min(int(x), *(int(left[size]) // n for size, n in chosen.items()))
-        if times > 0 and sum(size * n for size, n in chosen.items()) == capacity:
-            plan.append((chosen, times))
-            for size, n in chosen.items():
-                left[size] -= n * times
-    return plan + best_fit(left, capacity)
+    solution = [(c, x) for c, x in cover_histogram(demand, capacity, rounds) if sum(s * n for s, n in c.items()) == capacity]
+    plans = []
+    for share in (1.0, 0.75, 0.5, 0.25, 0.0):
+        left, plan = demand.astype(np.int64).copy(), []
+        for chosen, x in solution:
+            times = min(int(x * share), *(int(left[size]) // n for size, n in chosen.items()))
+            if times > 0:
+                plan.append((chosen, times))
+                for size, n in chosen.items():
+                    left[size] -= n * times
+        plans.append(plan + best_fit(left, capacity))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
