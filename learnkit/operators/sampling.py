@@ -47,6 +47,8 @@ def ordered_holdout(df: DataFrame, order_col: str, n: int = 1000) -> DataFrame:
 
     The n-th smallest key is found with a bounded top-n, then one filter.
     """
+    if n <= 0:
+        return df.withColumn("part", F.lit("train"))
     cut = df.select(order_col).orderBy(F.col(order_col).asc()).limit(n).agg(F.max(order_col)).first()[0]
     if cut is None:
         return df.withColumn("part", F.lit("test"))

@@ -154,9 +154,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouping is on a SHA-256 digest of the cleaned text, so long texts are not
     shuffled; the result holds one row per review in a shared group.
     """
-    docs = _with_text(spark, data_dir).select("review_id", tx.clean_text(F.col("review")).alias("t")).where(
-        F.col("t") != ""
-    )
+    docs = _with_text(spark, data_dir).where("review != ''").select("review_id", tx.clean_text(F.col("review")).alias("t"))
     keyed = docs.select("review_id", F.sha2(F.col("t"), 256).alias("k"))
     groups = keyed.groupBy("k").agg(
         F.min("review_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")

@@ -27,8 +27,8 @@ def decision_tree(spark: SparkSession, data_dir: str, rules_path: str | None = N
     """Index species by frequency, mark slots with <= 4 values categorical, fit a Gini tree."""
     df = _assembled(labelled_specimens(spark, data_dir))
     train, test = train_test(df, "specimen_id", 0.7, SEED)
-    indexer = StringIndexer(inputCol="species", outputCol="species_idx", stringOrderType="frequencyDesc")
-    slots = VectorIndexer(inputCol="features", outputCol="slots", maxCategories=4)
+    indexer = StringIndexer(inputCol="species", outputCol="species_idx", stringOrderType="frequencyDesc", handleInvalid="keep")
+    slots = VectorIndexer(inputCol="features", outputCol="slots", maxCategories=4, handleInvalid="keep")
     tree = DecisionTreeClassifier(featuresCol="slots", labelCol="species_idx", impurity="gini", seed=SEED)
     model = Pipeline(stages=[indexer, slots, tree]).fit(train)
     labels = model.stages[0].labels

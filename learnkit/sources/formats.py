@@ -58,12 +58,14 @@ def read_wide_csv(
     """Header CSV of integers: (label, then ``values`` columns) or values only.
 
     A line is valid with exactly the expected field count, all integers.  The
-    header (a line starting with a letter) is dropped.  Invalid lines are
+    header (a line of names only) is dropped.  Invalid lines are
     written to ``quarantine_path`` with a reason when it is given.
     Returns (label int, features array<double>); label is null without labels.
     """
     expected = values + 1 if labelled else values
-    lines = spark.read.text(path).where(~F.col("value").rlike("^[A-Za-z]"))
+    # A header names its columns: as many fields as a line has, each starting with a letter.
+    header = r"^[A-Za-z][^,]*(,[A-Za-z][^,]*){%d}\s*$" % (expected - 1)
+    lines = spark.read.text(path).where(~F.col("value").rlike(header))
     fields = F.split(F.col("value"), ",", -1)
     all_ints = F.forall(fields, lambda x: x.rlike("^-?[0-9]+$"))
     reason = F.when(F.size(fields) != expected, F.lit("field_count")).when(~all_ints, F.lit("not_integer"))
