@@ -29,7 +29,7 @@ from learnkit.llm.corpus import stage, text_chunks
 
 FEATURE_BITS = 18
 MAX_LABELLED = 20_000
-MIN_TEXTS = 3  # labelled texts a feature must occur in
+MIN_TEXTS = 5  # labelled texts a feature must occur in
 CACHED_WORDS = 150_000
 # Letters that digits and symbols commonly stand for.
 LOOKALIKES = {
