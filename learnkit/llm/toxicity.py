@@ -192,11 +192,13 @@ def learn(docs: DataFrame, model: np.ndarray, text: str = "text", label: str = "
     place = np.sort(seen.select("f").toArrow()["f"].to_numpy())  # at most 2^FEATURE_BITS rows
 
     def vector(on: list[int]) -> SparseVector:
-        used = np.flatnonzero(np.isin(place, on))
+        at = np.searchsorted(place, on)
+        used = at[np.append(place, -1)[at] == on]
         return SparseVector(max(1, len(place)), used, np.ones(len(used)))
 
-    fitted = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60).fit(
-        data.select("label", F.udf(vector, VectorUDT())("on").alias("features")))
+    # Written first, so that the many short jobs of the fit only read vectors.
+    vectors = stage(data.select("label", F.udf(vector, VectorUDT())("on").alias("features")), "toxicity_vectors")
+    fitted = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60).fit(vectors)
     weights = fitted.coefficients.toArray()
     return {int(f): float(w) for f, w in zip(place, weights) if abs(w) > 1e-6}, float(fitted.intercept)
 
