@@ -20,8 +20,6 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,9 @@ from learnkit.llm.corpus import stage, text_chunks
 
 FEATURE_BITS = 18
 MAX_LABELLED = 20_000
+INTERCEPT = 1 << FEATURE_BITS
 MIN_TEXTS = 5  # labelled texts a feature must occur in
+SPARSITY, RATE, PASSES = 6.0, 1.0, 6  # evidence a weight needs, step size, passes over the sample
 CACHED_WORDS = 150_000
 # Letters that digits and symbols commonly stand for.
 LOOKALIKES = {
@@ -167,40 +167,66 @@ def text_features(text: str, known: TokenFeatures) -> set[int]:
     return set().union(*map(known.__getitem__, tokens))
 
 
+def fit_logistic(labels: np.ndarray, features: np.ndarray, starts: np.ndarray) -> dict[int, float]:
+    """Weights of a sparse logistic model over rows that list the features they have.
+
+    Row i has ``features[starts[i]:starts[i + 1]]``; INTERCEPT is the constant term.
+    The method is follow-the-regularised-leader: each row moves its own features'
+    weights, and features with little evidence stay at 0.
+    """
+    if not 0 < labels.sum() < len(labels):
+        return {INTERCEPT: 20.0 if labels.any() else -20.0}
+    frequent = np.bincount(features, minlength=INTERCEPT + 1) >= MIN_TEXTS
+    rows = [np.append(on[frequent[on]], INTERCEPT) for on in np.split(features, starts[1:-1])]
+    slope, seen, least = np.zeros(INTERCEPT + 1), np.zeros(INTERCEPT + 1), np.full(INTERCEPT + 1, SPARSITY)
+    least[INTERCEPT] = 0.0
+
+    def weights(on: np.ndarray) -> np.ndarray:
+        z = slope[on]
+        return -np.sign(z) * np.maximum(np.abs(z) - least[on], 0.0) * RATE / (1.0 + np.sqrt(seen[on]))
+
+    for _ in range(PASSES):
+        for on, label in zip(rows, labels.tolist()):
+            w, n = weights(on), seen[on]
+            error = 1 / (1 + exp(-max(-30.0, min(30.0, float(w.sum()))))) - label
+            seen[on] = n + error * error
+            slope[on] += error - (np.sqrt(seen[on]) - np.sqrt(n)) / RATE * w
+    found = weights(np.arange(INTERCEPT + 1))
+    return {int(f): float(found[f]) for f in np.flatnonzero(found)}
+
+
 def learn(docs: DataFrame, model: np.ndarray, text: str = "text", label: str = "toxic", max_labelled: int = MAX_LABELLED) -> tuple[dict[int, float], float]:
     """Weights and intercept of a sparse logistic model, from labelled rows.
 
     Rows without a label are left out, null texts are empty.  Equal texts count
-    once.  If only one class is present, the intercept alone states it.
+    once.  If only one class is present, the intercept alone states it.  All
+    tasks find features; one fits the sample, which ``max_labelled`` bounds.
     """
     rows = docs.where(F.col(label).isNotNull()).select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
     share = min(1.0, max_labelled / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share * 2**20).dropDuplicates(["text"])
+    place = F.xxhash64("text")
+    rows = rows.where(F.pmod(place, F.lit(2**20)) < share * 2**20).groupBy("text").agg(F.max("label").alias("label"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TokenFeatures(sent.value)
         for batch in batches:
             found = [sorted(text_features(t, known)) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int32()))], names=["label", "on"])
-
-    data = stage(rows.repartition(6).mapInArrow(run, "label double, on array<int>"), "toxicity_sample")
-    present = {r[0]: r[1] for r in data.groupBy("label").count().collect()}
-    if len(present) < 2:
-        return {}, 20.0 if 1.0 in present else -20.0
-    seen = data.select(F.explode("on").alias("f")).groupBy("f").count().where(F.col("count") >= MIN_TEXTS)
-    place = np.sort(seen.select("f").toArrow()["f"].to_numpy())  # at most 2^FEATURE_BITS rows
-
-    def vector(on: list[int]) -> SparseVector:
-        at = np.searchsorted(place, on)
-        used = at[np.append(place, -1)[at] == on]
-        return SparseVector(max(1, len(place)), used, np.ones(len(used)))
-
-    # Written first, so that the many short jobs of the fit only read vectors.
-    vectors = stage(data.select("label", F.udf(vector, VectorUDT())("on").alias("features")), "toxicity_vectors")
-    fitted = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60).fit(vectors)
-    weights = fitted.coefficients.toArray()
-    return {int(f): float(w) for f, w in zip(place, weights) if abs(w) > 1e-6}, float(fitted.intercept)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.list_(pa.int32()))], names=["label", "place", "on"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if sum(b.num_rows for b in held):
+            table = pa.Table.from_batches(held).sort_by("place").combine_chunks()
+            on = table["on"].combine_chunks()
+            starts = np.r_[0, np.cumsum(on.value_lengths().to_numpy())]
+            found = fit_logistic(table["label"].to_numpy(), on.flatten().to_numpy(), starts)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.float64())], names=["feature", "weight"])
+
+    sample = rows.select("text", "label", place.alias("place")).repartition(6).mapInArrow(run, "label double, place long, on array<int>")
+    fitted = stage(sample, "toxicity_sample").coalesce(1).mapInArrow(fit, "feature int, weight double").toArrow()
+    weights = dict(zip(fitted["feature"].to_pylist(), fitted["weight"].to_pylist()))  # at most 2^FEATURE_BITS + 1
+    return weights, weights.pop(INTERCEPT, 0.0 if weights else -20.0)
 
 
 def score(docs: DataFrame, model: np.ndarray, weights: dict[int, float], intercept: float, text: str = "text", dropped: tuple[str, ...] = ()) -> DataFrame:
