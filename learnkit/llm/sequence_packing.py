@@ -21,12 +21,13 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnkit.llm.corpus import stage
+from learnkit.llm.corpus import stage, text_chunks
 
 CAPACITY = 2048
 ROUNDS = 1000
@@ -129,17 +130,23 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = document_tokens(sent.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            out = []
-            for name, value in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encode(value or "") + end
-                for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    own = ids[start * 4:(start + length) * 4]
-                    out.append((name, piece, start, length, zlib.crc32(own), np.frombuffer(own, "<u4") if keep_ids else None))
-            columns = list(zip(*out)) or [()] * 6
-            types = [batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["key", "piece", "start", "length", "ids_crc32", "ids"]
-            n = 6 if keep_ids else 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:n], types)], names=names[:n])
+            keys = batch.column(0).to_pylist()
+            # Token ids leave in small batches, as they would fill a worker's memory otherwise.
+            for first, texts in text_chunks(batch.column(1).to_pylist()):
+                out, held = [], []
+                for name, value in zip(keys[first:first + len(texts)], texts):
+                    ids = encode(value) + end
+                    for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                        out.append((name, piece, start, length, zlib.crc32(ids[start * 4:(start + length) * 4])))
+                    if keep_ids:
+                        held.append(ids)
+                types = [batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                columns, names = [pa.array(c, t) for c, t in zip(zip(*out), types)], ["key", "piece", "start", "length", "ids_crc32"]
+                if keep_ids:
+                    ends = np.cumsum([0, *(length for _, _, _, length, _ in out)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
@@ -251,25 +258,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence += times
     sent = pieces.sparkSession.sparkContext.broadcast((before, {s: np.array(x).T for s, x in slots.items()}))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(size: pd.Series, part: pd.Series, rank: pd.Series) -> pd.DataFrame:
         before, slots = sent.value
-        for batch in batches:
-            size, part, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_salt", "_rank"))
-            rank = rank - 1 + before[size, part]
-            where, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
-            for s in np.unique(size):
-                own = np.flatnonzero(size == s)
-                first, n, sequence, start = slots[int(s)]
-                i = np.searchsorted(first, rank[own], side="right") - 1
-                place = rank[own] - first[i]
-                where[own], offset[own] = sequence[i] + place // n[i], start[i] + place % n[i] * s
-            kept = batch.drop_columns(["_salt", "_rank"])
-            yield kept.append_column("sequence_id", pa.array(where)).append_column("offset", pa.array(offset))
-
+        size = size.to_numpy()
+        rank = rank.to_numpy() - 1 + before[size, part.to_numpy()]
+        where, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+        for s in np.unique(size):
+            own = np.flatnonzero(size == s)
+            first, n, sequence, start = slots[int(s)]
+            i = np.searchsorted(first, rank[own], side="right") - 1
+            nth = rank[own] - first[i]
+            where[own], offset[own] = sequence[i] + nth // n[i], start[i] + nth % n[i] * s
+        return pd.DataFrame({"sequence_id": where, "offset": offset})
+
+    # Only lengths and ranks go to Python; token ids stay where they are.
     order = [c for c in pieces.columns if c != "ids"]
     ranked = salted.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_salt").orderBy(*order)))
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return ranked.mapInArrow(run, schema)
+    return ranked.select(*pieces.columns, place("length", "_salt", "_rank").alias("_at")).select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
 
 def pack_documents(
