@@ -186,16 +186,21 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Predicted digit per unlabelled image; writes 'ImageId,Label' CSV ordered by ImageId.
 
-    Trained on a seeded 70% of labelled images (the other 30% measure
-    accuracy).  Images with fewer than 784 values are padded with zeros.
+    A model fitted on a seeded 70% of labelled images is measured on the other
+    30% (the figure is written beside the job's files); the model that predicts
+    is then fitted on all of them.  Images with fewer than 784 values are padded
+    with zeros.
     """
-    train, _ = _split(spark, data_dir)
-    model = _multinomial_pipeline().fit(train)
+    folder = work_dir(spark, "digit_submission")
+    train, held = _split(spark, data_dir)
+    measured = _multinomial_pipeline().fit(train).transform(held)
+    write_report(spark, f"{folder}/accuracy", {"heldout_accuracy": ev.accuracy(measured, label="label", prediction="prediction")})
+    model = _multinomial_pipeline().fit(train.unionByName(held))
     unl = tables.digit_images(spark, data_dir).where(F.col("split") == "test")
     feats = with_binary_features(unl, pad=True)
     out = model.transform(feats).select(
         F.col("image_id").alias("ImageId"), F.col("prediction").cast("int").alias("Label")
     )
-    path = out_path or work_dir(spark, "digit_submission") + "/csv"
+    path = out_path or f"{folder}/csv"
     out.orderBy("ImageId").write.mode("overwrite").option("header", True).csv(path)
     return spark.read.option("header", True).schema("ImageId bigint, Label int").csv(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from learnkit.functions import time as tm
+from learnkit.models.averaging import load_checkpoint
 from learnkit.operators.sampling import ordered_holdout
 from learnkit.plans import reviews
 from learnkit.sources.formats import read_wide_csv
@@ -37,3 +39,12 @@ def test_reviews_that_clean_to_nothing_are_duplicates(spark, tmp_path):
     rows = [("1_8", "test", None, "<br />"), ("2_8", "test", None, '""'), ("3_8", "test", None, ""), ("4_8", "test", None, None)]
     spark.createDataFrame(rows, "review_id string, split string, sentiment int, review string").write.parquet(str(tmp_path / "reviews.parquet"))
     assert {r.review_id for r in reviews.exact_duplicates(spark, str(tmp_path)).collect()} == {"1_8", "2_8"}
+
+
+def test_unreadable_checkpoint_is_not_taken_for_a_missing_one(spark, tmp_path):
+    assert load_checkpoint(spark, str(tmp_path)) is None
+    damaged = tmp_path / "round=000001"
+    damaged.mkdir()
+    (damaged / "part.parquet").write_bytes(b"cut off")  # made up for the test
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        load_checkpoint(spark, str(tmp_path))
