@@ -34,9 +34,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of every group of near copies.
 
-    Documents are near copies if they share 90% of their three-word shingles.
+    Documents are near copies if they share 80% of their five-word shingles.
     """
-    found = stage(near_copies.near_copies(docs.select(_row_key().alias("key"), "text"), key="key"), "copies")
+    found = stage(near_copies.near_copies(docs.select(_row_key().alias("key"), "text"), key="key", width=5, percent=80), "copies")
     extra = found.where("key != component").select(F.col("key").alias("_key")).distinct()
     kept = docs.withColumn("_key", _row_key()).join(extra, "_key", "left_anti")
     repeated = found.groupBy("key").count().where("count > 1").select(F.col("key").alias("_key"))

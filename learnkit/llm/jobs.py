@@ -82,8 +82,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to, by shared three-word shingles."""
-    found = near_copies.near_copies(read(spark, data_dir, "documents"))
+    """The group of near copies that every document belongs to: they share 90% of their three-word shingles."""
+    found = near_copies.near_copies(read(spark, data_dir, "documents"), width=3, percent=90)
     return found.withColumnRenamed("component", "component_id")
 
 

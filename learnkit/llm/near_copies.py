@@ -122,7 +122,7 @@ def _may_link(percent: int, a: str = "a", b: str = "b"):
     return (100 * common >= percent * (n + m - common)) & (F.col(f"{a}.group") != F.col(f"{b}.group"))
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component`` (the smallest key linked to) of every document row.
 
     Words are split at ASCII white space and compared with A-Z in lower case.  A

@@ -67,20 +67,21 @@ def test_repeated_passages(docs, texts, monkeypatch):
     assert count(repeated_passages.without_repeats(docs).collect()) == want
 
 
-def test_near_copies(docs, texts):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_near_copies(docs, texts, width, percent):
     sets = []
     for _, t in texts:
         w = re.findall(SPACE, lowered(t))
-        sets.append({tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set())
     part = list(range(len(texts)))
     for a in range(len(sets)):
         for b in range(a):
             common = len(sets[a] & sets[b])
-            if common and 100 * common >= 90 * (len(sets[a]) + len(sets[b]) - common):
+            if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
                 part = [part[b] if p == part[a] else p for p in part]
     smallest = {p: min((i for (i, _), q in zip(texts, part) if q == p and i is not None), default=None) for p in part}
     want = collections.Counter((i, len(s), smallest[p]) for (i, _), s, p in zip(texts, sets, part))
-    assert count(near_copies.near_copies(docs).collect()) == want
+    assert count(near_copies.near_copies(docs, width=width, percent=percent).collect()) == want
 
 
 def test_phrases(spark, docs, texts):

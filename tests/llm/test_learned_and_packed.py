@@ -69,6 +69,14 @@ def test_plan_covers_every_length():
     assert sum(times for _, times in plan) <= 1.01 * sum(times for _, times in plain) + 1
 
 
+def test_edited_copies_leave_one_document(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = words[:30] + ["other"] + words[31:70] + ["other"] + words[71:]  # 81% of the five-word shingles, 88% of the three-word ones
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, "nothing like the others at all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_pipeline_stages(spark, data_dir, name):
     folder = os.path.join(os.path.dirname(data_dir), name)
