@@ -23,7 +23,7 @@ FORMATS = {
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": rf"(?<![\d/.\-])(?:(?:19|20)\d\d(?:-{_MONTH}-{_DAY}|/{_MONTH}/{_DAY})|{_MONTH}/{_DAY}/(?:19|20)\d\d|{_DAY}\.{_MONTH}\.(?:19|20)\d\d)(?![/.\-]?\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])|(?<![0-9A-Za-z])(?=[A-F]*\d)(?=\d*[A-F])[0-9A-F]{32,64}(?![0-9A-Za-z])",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .\-]?(?:\(\d{2,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,3}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d\-])\d{3}-\d{3}-\d{4}(?![\d\-])",
+    "phone": r"(?<![\d+])\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?(?:\d[ .\-](?=(?:[ .\-]?\d){6}))?\d{2,4}(?:[ .\-]?\d{2,4}){1,3}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d\-])\d{3}-\d{3}-\d{4}(?![\d\-])",
     "id_number": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "card": r"(?<![\d.])\d{4}([ \-]?)\d{4}\1\d{4}\1\d{1,7}(?![\d])|(?<![\d.])3[47]\d{2}([ \-]?)\d{6}\2\d{5}(?!\d)",
 }
@@ -83,8 +83,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .\-(])|\+\d)?", 1)
+    """The country code stays, and so does a trunk zero in brackets, which some writers leave out."""
+    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .\-(])(?:[ .\-]?\(0\))?|\+\d)?", 1)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _fill(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key)))
 
@@ -166,7 +166,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     # Back-references count groups from the start of the joined pattern; the formats before "card" have none.
     pattern = F.lit("|".join(FORMATS.values()))
     value = F.col(text)
-    may_hold = value.rlike(r"\d[^\s]{2}|@")
+    may_hold = value.rlike(r"[\d@]")  # every format has a digit or an @
     found = F.when(may_hold, F.regexp_extract_all(value, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
 
     def rebuild(hits: Column) -> Column:

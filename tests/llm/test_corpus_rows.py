@@ -158,6 +158,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[90].text, got[91].text, got[92].text) == ("on 2023-02-30 v 1.2.3", None, "")
 
 
+def test_phone_numbers_in_short_groups(spark):
+    # All of these numbers are made up.
+    numbers = ["+45 12 34 56 78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+36 (1) 234 5678", "+47 12 34 56 78"]
+    rows = [(i, f"Ring {n} today") for i, n in enumerate(numbers)] + [(9, "Add +3 4 10 20 to it")]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for i, n in enumerate(numbers):
+        new = re.fullmatch("Ring (.*) today", got[i].text)[1]
+        assert got[i].n_replaced == 1 and new != n and new[:3] == n[:3]
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", n)
+    assert got[2].text.replace("(0)", "") == got[1].text
+    assert got[9].text == rows[-1][1]
+
+
 def test_short_numbers_are_permuted_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     assert spark.range(1000).select(pseudonyms.permute_digits(digits, "k").alias("p")).distinct().count() == 1000
