@@ -4,8 +4,9 @@ Disguised words ("1d10t", "i d i o t", "idiooot") are read as the output of a
 noisy channel.  Every character offers the letters it may stand for, or none
 where it may be padding or a repeat, and the Viterbi algorithm picks the
 reading that the channel and a character trigram model of the whole corpus find
-likeliest.  A sparse logistic model over the restored words and their first
-letters then scores the text.
+likeliest.  In a run of single letters every gap may be padding or the end of
+a word, so the letters are cut into the likeliest words.  A sparse logistic
+model over the restored words and their first letters then scores the text.
 
 The trigram model counts every word of every document.  The classifier is
 fitted on a sample of about ``max_labelled`` labelled rows at most; scoring reads whole texts.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
@@ -37,9 +38,10 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "€": "e", "£": "l", "(": "c", "*": "aeiou", "#": "aeiou", "%": "aeiou",
 }
 SUBSTITUTE, DROP, DROP_REPEAT = -1.0, -6.0, -0.5  # log-probabilities of the channel
+KNOWN_WORD, LONGEST_WORD = -9.0, 40  # log-probability of a word the classifier knows; letters in a word of a run
 _EDGES = ".,;:?!\"'()[]{}<>*#%&|-_/\\~`^=…«»“”‘’¡¿"
 _LEADING_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES)
-_STRETCHED = re.compile(r"(.)\1\1")
+_STRETCHED, _DOUBLED = re.compile(r"(.)\1{2,}"), re.compile(r"(.)\1")
 _PADDING = set(" .-_*'~,/")
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*~]{1,2}(?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
 _SYMBOLS = 64
@@ -82,7 +84,7 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def restore(token: str, model: np.ndarray) -> str:
     """The likeliest word behind a lower-case token that may be disguised."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # words as nested pairs (all before, last letter)
     last = ""
     for char in token:
         options = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTE) for c in LOOKALIKES.get(char, "")]
@@ -93,35 +95,88 @@ def restore(token: str, model: np.ndarray) -> str:
         elif not char.isalpha():
             options.append(("", DROP))
         last = char
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
+        ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
+        numbered = [(letter, _symbol(letter) if letter else 0, cost) for letter, cost in options]
         for (a, b), (score, word) in best.items():
-            for letter, cost in options:
+            for letter, c, cost in numbered:
                 if letter:
-                    c = _symbol(letter)
                     state, value = (b, c), score + cost + float(model[a, b, c])
                 else:
                     state, value = (a, b), score + cost
                 if state not in ahead or value > ahead[state][0]:
-                    ahead[state] = (value, word + letter)
+                    ahead[state] = (value, (word, letter) if letter else word)
         best = ahead
-    return max(((s + float(model[a, b, 0]), w) for (a, b), (s, w) in best.items()), default=(0.0, ""))[1]
+    word, letters = max(((s + float(model[a, b, 0]), w) for (a, b), (s, w) in best.items()), key=lambda found: found[0])[1], []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
-def readings(token: str, model: np.ndarray) -> set[str]:
-    """Words that a token holds: as written, and restored where its spelling is odd."""
+def single_letters(word: str, model: np.ndarray) -> str:
+    """The likeliest spelling of a word whose doubled letters may be single ones.
+
+    Each pair can be decided alone, as the letters around it are the same either way.
+    """
+
+    def likelier(pair: re.Match) -> str:
+        at, end = pair.span()
+        a, x, b = _symbol(word[at - 1]) if at else 0, _symbol(pair[1]), _symbol(word[end]) if end < len(word) else 0
+        return pair[0] if model[a, x, x] + model[x, x, b] > DROP_REPEAT + model[a, x, b] else pair[1]
+
+    return _DOUBLED.sub(likelier, word)
+
+
+def cut_words(letters: str, model: np.ndarray, known: Callable[[str], bool]) -> list[str]:
+    """The likeliest words that make up ``letters``, by the trigram model or as ``known`` ones."""
+    s = [0, 0, *map(_symbol, letters)]
+    best = [(0.0, 0)] + [(-np.inf, 0)] * len(letters)
+    for start in range(len(letters)):
+        before, a, b, spelled = best[start][0], 0, 0, 0.0
+        for end in range(start + 1, min(len(letters), start + LONGEST_WORD) + 1):
+            c = s[end + 1]
+            spelled += float(model[a, b, c])
+            a, b = b, c
+            value = spelled + float(model[a, b, 0])
+            if value < KNOWN_WORD and known(letters[start:end]):
+                value = KNOWN_WORD
+            if before + value > best[end][0]:
+                best[end] = (before + value, start)
+    words, end = [], len(letters)
+    while end:
+        start = best[end][1]
+        words.append(letters[start:end])
+        end = start
+    return words[::-1]
+
+
+def readings(token: str, model: np.ndarray, known: Callable[[str], bool] = lambda word: False) -> set[str]:
+    """Words that a token holds: as written, and restored where its spelling is odd.
+
+    A run of single letters may hold several words; ``known`` tells which ones the classifier knows.
+    """
+    if _SPACED.fullmatch(token):
+        signs = [c for c in token if c not in _PADDING]
+        if sum(map(str.isalpha, signs)) * 5 < len(signs) * 2:
+            return set()
+        letters = restore(token, model)
+        return {letters, *cut_words(letters, model, known)}
     plain = token.strip(_EDGES)
+    odd = False
     if plain.isalpha():
-        odd = _STRETCHED.search(plain) is not None
-        if not odd and token.startswith(plain):
-            return {plain}
         found = {plain}
+        if _DOUBLED.search(plain):
+            shorter = _STRETCHED.sub(r"\1\1", plain)
+            found |= {shorter, single_letters(shorter, model)}
+        if token.startswith(plain):
+            return found
     else:
         found = {w for w in re.findall(r"[^\W\d_]+", plain) if len(w) > 2}
         odd = sum(map(str.isalpha, plain)) * 5 >= len(plain) * 2
     disguised = token.rstrip(_EDGES).lstrip(_LEADING_EDGES)
-    if odd and 3 <= len(plain) <= 40:
+    if odd and len(plain) >= 3:
         found |= {restore(plain, model), restore(disguised, model)}
-    elif 0 < len(plain) <= 40 and disguised != plain:
+    elif plain and disguised != plain:
         found.add(restore(disguised, model))
     return {w for w in found if w}
 
@@ -144,9 +199,13 @@ class TokenFeatures(dict):
         found = map(_hashed, parts)
         return tuple(found) if self.kept is None else tuple(f for f in found if f in self.kept)
 
+    def _weighed(self, word: str) -> bool:
+        """Whether the classifier has weights for a word and for its beginning."""
+        return self.kept is not None and _hashed(word + " ") in self.kept and _hashed(word[:5]) in self.kept
+
     def __missing__(self, token: str) -> tuple[int, ...]:
         found: tuple[int, ...] = ()
-        for word in readings(token, self.model):
+        for word in readings(token, self.model, self._weighed):
             first = word[:5]
             if first not in self.beginnings:
                 if len(self.beginnings) >= CACHED_WORDS:

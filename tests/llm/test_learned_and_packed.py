@@ -21,10 +21,27 @@ def test_toxicity_held_out(spark, data_dir):
 
 def test_disguised_words_are_restored(spark, data_dir):
     model = toxicity.letter_model(read(spark, data_dir, "documents"))
-    for disguised, word in [("m0r0n", "moron"), ("tr@sh", "trash"), ("s.t.u.p.i.d", "stupid"), ("cloooown", "clown")]:
+    for disguised, word in [("m0r0n", "moron"), ("tr@sh", "trash"), ("s.t.u.p.i.d", "stupid"), ("cloooown", "clown"), ("stuupid", "stupid"), ("m 0 r 0 n", "moron")]:
         assert word in toxicity.readings(disguised, model)
 
 
+def test_insults_in_spaced_runs_are_scored(spark, data_dir):
+    # These texts are made up.
+    texts = {
+        "a s t u p i d": "stupid", "y o u i d i o t": "idiot", "a stuupid thing": "stupid",
+        "y o u a r e t h e m o s t p a t h e t i c c l o w n o f a l l": "pathetic clown",
+    }
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.letter_model(docs)
+    weights, intercept = toxicity.learn(docs.join(read(spark, data_dir, "labels"), "doc_id"), model)
+    known = toxicity.TokenFeatures(model, weights)
+    for disguised, insult in texts.items():
+        found = toxicity.text_features(insult, known)
+        assert found and found <= toxicity.text_features(disguised, known)
+    for harmless in ("s t u d y  h a l l", "n o t h i n g  t o  s e e"):
+        assert intercept + sum(map(weights.get, toxicity.text_features(harmless, known))) < 0
+
+
 def test_single_class_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (3, "", None)], "doc_id long, text string, toxic int")
     model = toxicity.letter_model(docs)
