@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S)
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object", "canvas", "audio", "video", "select", "button", "xmp"}
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "annotation", "annotation-xml", "object", "canvas", "audio", "video", "select", "button", "xmp"}
+TO_THE_END = {"script", "style"}  # without an end tag, these hold the rest of the page
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover",
+    "munderover", "mmultiscripts", "mstyle", "mpadded", "mphantom", "menclose", "merror", "mfenced", "mtable", "mtr", "mtd",
 }
 CLOSES_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4",
@@ -60,6 +63,7 @@ def parse(page: str) -> Node:
     """A tree of elements and decoded text; missing and stray end tags are tolerated."""
     root = at = Node("html", None)
     place, articles, depth = 0, 0, 0
+    endless = set()  # tags that no end tag follows any more
     while found := _TAG.search(page, place):
         if found.start() > place:
             at.parts.append(html.unescape(page[place:found.start()]))
@@ -78,8 +82,15 @@ def parse(page: str) -> Node:
                     at = at.up
             continue
         if tag in RAW:
+            if tag in endless or tag == "svg" and found[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, place)
-            place = end.end() if end else len(page)
+            if end:
+                place = end.end()
+            elif tag in TO_THE_END:
+                place = len(page)
+            else:
+                endless.add(tag)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in CLOSES_PARAGRAPH:
             at.parts.append(" " if tag in ("br", "wbr") else Node(tag, at) if tag == "hr" else "")

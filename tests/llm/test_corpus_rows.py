@@ -208,6 +208,12 @@ def test_main_text_leaves_boilerplate_out():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<nav>a</nav>") == ""
 
 
+def test_icons_and_formulas_do_not_swallow_text():
+    page = "<svg class='i'/><article><p>One, two <svg><text>x</text></svg>three<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds<button>Four</article>"
+    assert page_text.main_text(page) == "One, two three\nSo a=2 holdsFour"
+    assert page_text.main_text("<p>One, two<script>three") == "One, two"
+
+
 def test_language_profiles(spark, docs):
     # Two made-up languages.
     rng = random.Random(3)
