@@ -38,29 +38,72 @@ _UNWANTED = re.compile(
     r"(?:^|[\s_\-])(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|comment\w*|disqus\w*|repl(?:y|ies)|respond|sidebar\w*|side|rail|"
     r"nav\w*|menu\w*|breadcrumb\w*|foot\w*|masthead|topbar|toolbar|cookie\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|newsletter|"
     r"subscri\w*|signup|login|share\w*|sharing|social\w*|related\w*|recommend\w*|widget\w*|pager|pagination|search|form|complementary|navigation|contentinfo)(?=$|[\s_\-\d])", re.I)
+_THREAD = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 _PAGE_HEADER = re.compile(r"(?:^|[\s_\-])(?:site|page|top|main)?[_\-]?header(?=$|[\s_\-])", re.I)
 
 
+# Why an element is unwanted: its tag, a label, or a label of a discussion.
+BY_TAG, BY_LABEL, BY_THREAD = 1, 2, 3
+
+
 class Node:
     __slots__ = ("tag", "up", "parts", "unwanted", "points", "chars", "linked")
 
-    def __init__(self, tag: str, up: Node | None, unwanted: bool = False):
+    def __init__(self, tag: str, up: Node | None, unwanted: int = 0):
         self.tag, self.up, self.unwanted = tag, up, unwanted
         self.parts: list[Node | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
-def _unwanted(tag: str, attributes: str, inside_article: bool) -> bool:
+def _unwanted(tag: str, attributes: str, inside_article: bool) -> int:
     if tag in BOILERPLATE or (tag == "header" and not inside_article):
-        return True
+        return BY_TAG
     labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)) if attributes and "=" in attributes else ""
     if not labels or tag in ("body", "html", "article", "main"):
-        return False
-    return bool(_UNWANTED.search(labels)) or (not inside_article and bool(_PAGE_HEADER.search(labels)))
+        return 0
+    if _UNWANTED.search(labels):
+        return BY_THREAD if _THREAD.search(labels) else BY_LABEL
+    return BY_LABEL if not inside_article and _PAGE_HEADER.search(labels) else 0
+
+
+def _spare_wrappers(root: Node) -> int:
+    """Want elements that wrap the page's article after all; returns about how long the article is.
+
+    These hold the longest article or main element, or most of the text outside
+    links.  A discussion may be longer than its article, as may an advertisement
+    beside an article element, so these and forms must hold nearly all.
+    """
+    longest: dict[str, tuple[int, Node]] = {}
+    removed: list[tuple[int, Node]] = []
+
+    def measure(node: Node) -> int:
+        size = 0
+        for part in node.parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif part.tag != "a":
+                size += measure(part)
+        if node.tag in ("article", "main") and size > longest.get(node.tag, (0, node))[0]:
+            longest[node.tag] = size, node
+        if node.unwanted:
+            removed.append((size, node))
+        return 0 if node.unwanted == BY_TAG and node.tag not in ("form", "head") else size
 
+    total = measure(root)
+    for size, node in removed:
+        if size > total * (0.5 if node.unwanted == BY_LABEL and not longest else 0.9) and (node.unwanted != BY_TAG or node.tag in ("form", "head")):
+            node.unwanted = 0
+    for _, node in longest.values():
+        while node is not None:
+            node.unwanted, node = 0, node.up
+    return max((size for size, _ in longest.values()), default=total)
 
-def parse(page: str) -> Node:
-    """A tree of elements and decoded text; missing and stray end tags are tolerated."""
+
+def parse(page: str, labels: bool = True) -> Node:
+    """A tree of elements and decoded text; missing and stray end tags are tolerated.
+
+    Without ``labels``, only tags tell what is unwanted.
+    """
     root = at = Node("html", None)
     place, articles, depth = 0, 0, 0
     endless = set()  # tags that no end tag follows any more
@@ -108,7 +151,7 @@ def parse(page: str) -> Node:
             else:
                 node = node.up
         if depth < 400:
-            node = Node(tag, at, _unwanted(tag, found[3], articles > 0))
+            node = Node(tag, at, _unwanted(tag, found[3] if labels else "", articles > 0))
             at.parts.append(node)
             at = node
             depth += 1
@@ -165,8 +208,18 @@ def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order joined by newlines, white space in each made single spaces."""
     if not page:
         return ""
-    scored: list[Node] = []
     root = parse(page)
+    expected = _spare_wrappers(root)
+    text = _article(root)
+    if 5 * len(text) < expected:  # the labels may have misled
+        root = parse(page, labels=False)
+        _spare_wrappers(root)
+        text = max(text, _article(root), key=len)
+    return text
+
+
+def _article(root: Node) -> str:
+    scored: list[Node] = []
     _score(root, False, scored)
     best = max(scored, key=_value)
     if not best.chars:

@@ -214,6 +214,16 @@ def test_icons_and_formulas_do_not_swallow_text():
     assert page_text.main_text("<p>One, two<script>three") == "One, two"
 
 
+def test_labelled_wrappers_keep_their_article():
+    for label in ("site has-sidebar", "no-sidebar", "layout-sidebar-right"):
+        page = f"<div class='{label}'><article><p>Fish, chips and peas</p></article><div class='comments'><article><p>Nice, one</p></article></div></div><footer>f</footer>"
+        assert page_text.main_text(page) == "Fish, chips and peas"
+        assert page_text.main_text(f"<div class='{label}'><p>Fish, chips and peas</p></div><div>Site</div>").startswith("Fish, chips and peas")
+    assert page_text.main_text("<div class='ad'>Buy this, and that, and more of it</div><article><p>Fish</p></article>") == "Fish"
+    widgets = "".join(f"<div class='text-widget widget'><p>Part {i}, of three</p></div>" for i in range(3))
+    assert page_text.main_text(widgets).split("\n") == [f"Part {i}, of three" for i in range(3)]
+
+
 def test_language_profiles(spark, docs):
     # Two made-up languages.
     rng = random.Random(3)
