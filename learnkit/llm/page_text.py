@@ -2,8 +2,9 @@
 
 Paragraphs earn points for their length and commas and pass them to their
 parent and, by half, to the elements above it; links discount an element's
-points.  The element with the most points and those of its siblings that read
-like more of the article are kept, without the boilerplate inside them.
+points.  The element with the most points leads to the whole article: the
+article or main element around it, or all blocks that go on with it.  They are
+kept without the boilerplate inside them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ CLOSES_PARAGRAPH = {
 SAME_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd", "div", "section", "article", "main", "body"}
+PROSE = {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure", "h1", "h2", "h3", "h4", "h5", "h6"}
 _UNWANTED = re.compile(
     r"(?:^|[\s_\-])(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|comment\w*|disqus\w*|repl(?:y|ies)|respond|sidebar\w*|side|rail|"
     r"nav\w*|menu\w*|breadcrumb\w*|foot\w*|masthead|topbar|toolbar|cookie\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|newsletter|"
@@ -218,6 +220,52 @@ def main_text(page: str | None) -> str:
     return text
 
 
+def _reads_on(node: Node) -> bool:
+    """Whether a block holds paragraphs, headings, lists or tables that are not mostly links."""
+    if node.unwanted or 2 * node.linked >= node.chars:
+        return False
+    return node.tag in PROSE or any(isinstance(part, Node) and _reads_on(part) for part in node.parts)
+
+
+def _whole(best: Node) -> Node:
+    """The element that holds all of the article that ``best`` is the richest part of.
+
+    That is the article or main element around it, or else the highest element
+    in which other blocks or bare text go on with it.  Blocks beside it that do
+    not are marked as unwanted.
+    """
+    least, home, node = max(2.0, 0.2 * _value(best)), None, best
+    while node is not None:
+        if node.tag == "article" or node.tag == "main" and home is None:
+            home = node
+        node = node.up
+    top = node = home or best
+    while node.up is not None:
+        bare = home is None and node.up.up is not None and any(isinstance(part, str) and part.strip() for part in node.up.parts)
+        for part in node.up.parts:
+            if part is node:
+                continue
+            if isinstance(part, str):
+                goes_on = bare
+            elif home is not None:
+                goes_on = _value(part) >= least or (part.tag in ("p", "h1") and 4 * part.linked < part.chars)
+            else:
+                goes_on = _value(part) >= least or _reads_on(part) or (bare and part.tag in INLINE) or (node is best and node.up.up is not None and 2 * part.linked < part.chars)
+            if isinstance(part, Node) and not part.unwanted:
+                if goes_on:
+                    top = node.up
+                else:
+                    part.unwanted = BY_TAG
+            elif isinstance(part, str) and goes_on:
+                top = node.up
+        if home is not None:
+            if top is node.up:
+                top.parts = [part for part in top.parts if isinstance(part, Node)]
+            break
+        node = node.up
+    return top
+
+
 def _article(root: Node) -> str:
     scored: list[Node] = []
     _score(root, False, scored)
@@ -226,18 +274,8 @@ def _article(root: Node) -> str:
         return ""
     while best.tag in INLINE or best.tag in ("p", "td", "th", "tr", "tbody") and best.up is not None:
         best = best.up
-    least, kept = max(2.0, 0.2 * _value(best)), [best]
-    if best.up is not None:
-        kept = [
-            n for n in best.up.parts
-            if isinstance(n, Node) and not n.unwanted
-            and (n is best or _value(n) >= least or (n.tag in ("p", "h1") and n.chars > 0 and n.linked < 0.25 * n.chars))
-        ]
     out: list[list[str]] = [[]]
-    for node in kept:
-        out.append([])
-        _blocks(node, out)
-        out.append([])
+    _blocks(_whole(best), out)
     return "\n".join(t for b in out if (t := " ".join("".join(b).split())))
 
 

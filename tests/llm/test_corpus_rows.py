@@ -224,6 +224,16 @@ def test_labelled_wrappers_keep_their_article():
     assert page_text.main_text(widgets).split("\n") == [f"Part {i}, of three" for i in range(3)]
 
 
+def test_split_articles_stay_whole():
+    long = "<p>" + "Fish, chips, peas and more of it. " * 20 + "</p>"
+    parts = f"<h2>One</h2><section>{long}</section><h2>Two</h2><section><p>The end.</p></section>"
+    want = ["One", " ".join(("Fish, chips, peas and more of it. " * 20).split()), "Two", "The end."]
+    for page in (f"<article>{parts}</article>", f"<main><div>{parts}</div></main>", f"<div>{parts}</div>", parts):
+        links = "<div><a href=x>Home</a> <a href=y>News</a></div>"
+        assert page_text.main_text(f"{links}{page}<footer>f</footer>").split("\n") == want
+    assert page_text.main_text(f"<div>Before it <a href=x>all</a>,<div>{long}</div>after</div>").split("\n") == ["Before it all,", want[1], "after"]
+
+
 def test_language_profiles(spark, docs):
     # Two made-up languages.
     rng = random.Random(3)
