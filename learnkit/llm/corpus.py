@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from learnkit.session import work_dir
 
+BLANKS = " \t\n\x0b\f\r"  # ASCII white space
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the corpus folder."""

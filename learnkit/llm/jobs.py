@@ -18,6 +18,7 @@ from learnkit.llm import (
     phrase_index,
     pseudonyms,
     quality_vote,
+    repeated_lines,
     repeated_passages,
     sequence_packing,
     toxicity,
@@ -109,3 +110,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that a document of a smaller id also has."""
+    return repeated_lines.without_repeated_lines(read(spark, data_dir, "documents"))
