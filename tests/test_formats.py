@@ -95,7 +95,7 @@ def test_tfrecord_roundtrip(spark):
     (roundtrips.tfrecord_roundtrip, "tfrecord_roundtrip"),
 ], ids=["libsvm", "tfrecord"])
 def test_roundtrips_match_reference_sql(spark, job, sql):
-    from conftest import assert_same
+    from helpers import assert_same
     from learnkit.plans.sql import reference_sql
 
     d = sf_dir("odd")

@@ -112,7 +112,7 @@ def test_click_prediction(spark, data_dir):
     (digits.ordered_holdout_parts, "digit_ordered_holdout"),
 ], ids=["binarize", "holdout"])
 def test_digit_features_match_reference_sql(spark, job, sql):
-    from conftest import assert_same
+    from helpers import assert_same
     from learnkit.plans.sql import reference_sql
 
     d = sf_dir("sf0.1")
