@@ -47,7 +47,8 @@ def without_repeated_lines(
     hashed = stage(normal.select("key", "row", "at", F.xxhash64("line").alias("hash"), F.hash("line").alias("check")), "line_hashes")
 
     shared = hashed.groupBy("hash", "check").agg(F.count_distinct(F.xxhash64("key")).alias("documents"), F.min("key").alias("keeper"))
-    shared = shared.where(F.col("documents") >= least_documents).drop("documents")
+    # Written first, so that the join can split a hash that many documents hold.
+    shared = stage(shared.where(F.col("documents") >= least_documents).drop("documents"), "shared_lines")
     extra = hashed.join(shared, ["hash", "check"]).where(~F.col("key").eqNullSafe(F.col("keeper")))
     dropped = extra.groupBy("row").agg(F.collect_set("at").alias("dropped"))  # bounded by the text's lines
 
