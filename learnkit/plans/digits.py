@@ -7,8 +7,11 @@ the learners are Spark MLlib estimators; only fitted models reach the driver.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
+    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 from learnkit.models.common import SEED, margin_score, round_to_class, train_test, write_report
 from learnkit.operators import evaluation as ev
-from learnkit.operators.sampling import binarize_positions, ordered_holdout
-from learnkit.session import work_dir
+from learnkit.operators.ordering import global_position
+from learnkit.operators.sampling import binarize_positions, ordered_holdout, seeded_uniform
+from learnkit.session import staged, work_dir
 from learnkit.sources import tables
 
 PIXELS = 784
@@ -183,6 +187,52 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double")
 
 
+def forest_tuning(spark: SparkSession, data_dir: str, depths=(5, 10, 15), leaf_rows=(1, 3, 10)) -> DataFrame:
+    """Choose tree depth and smallest leaf with single trees, then measure a forest with them.
+
+    Trees learn on 60% of the images and are compared on 20%.  The forest learns
+    on both parts and is measured on the rest, which nothing else has seen.
+    """
+    feats = with_binary_features(labelled_images(spark, data_dir)).select("label", "features", F.col("label").cast("double").alias("label_d"), "image_id")
+    feats = feats.withColumn("place", seeded_uniform(F.col("image_id"), SEED)).persist()
+    train, validation = feats.where("place < 0.6"), feats.where("place >= 0.6 and place < 0.8")
+
+    def fitted(pair: tuple[int, int]) -> tuple[float | None, float | None]:
+        tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_d", impurity="entropy", maxDepth=pair[0], minInstancesPerNode=pair[1], seed=SEED)
+        model = tree.fit(train)
+        return tuple(ev.accuracy(model.transform(part), label="label_d", prediction="prediction") for part in (train, validation))
+
+    pairs = [(depth, rows) for depth in depths for rows in leaf_rows]
+    with ThreadPool(3) as pool:  # each tree is a series of small Spark jobs
+        found = dict(zip(pairs, pool.map(fitted, pairs)))
+    best = max(pairs, key=lambda pair: (found[pair][1] or 0.0, -pair[0], pair[1]))
+    forest = _forest().setMaxDepth(best[0]).setMinInstancesPerNode(best[1]).fit(feats.where("place < 0.8"))
+    measured = ev.accuracy(forest.transform(feats.where("place >= 0.8")), label="label_d", prediction="prediction")
+    feats.unpersist()
+    return spark.createDataFrame(
+        [(*pair, *found[pair], pair == best, measured if pair == best else None) for pair in pairs],
+        "max_depth int, min_leaf_rows int, train_accuracy double, validation_accuracy double, chosen boolean, forest_accuracy double")
+
+
+def label_errors(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Images by how improbable a model that never saw them finds their label."""
+    feats = with_binary_features(labelled_images(spark, data_dir)).select(
+        "image_id", F.pmod("image_id", F.lit(folds)).cast("int").alias("fold"), "label", F.col("label").cast("double").alias("label_d"), "features").persist()
+    present = sorted(r[0] for r in feats.select("fold").distinct().collect())
+    schema = "image_id long, fold int, label int, label_probability double, prediction int, prediction_probability double"
+    found = spark.createDataFrame([], schema)
+    for fold in present if len(present) > 1 else ():
+        model = _multinomial_pipeline().fit(feats.where(F.col("fold") != fold))
+        scored = model.transform(feats.where(F.col("fold") == fold)).withColumn("p", vector_to_array("probability"))
+        best = F.array_max("p")
+        found = found.unionByName(scored.select(
+            "image_id", "fold", "label", F.coalesce(F.get("p", F.col("label")), F.lit(0.0)).alias("label_probability"),
+            (F.array_position("p", best) - 1).cast("int").alias("prediction"), best.alias("prediction_probability")))
+    ranked = global_position(staged(found, "label_probabilities"), [F.col("label_probability"), F.col("image_id")], "rank")
+    feats.unpersist()
+    return ranked
+
+
 def submission(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Predicted digit per unlabelled image; writes 'ImageId,Label' CSV ordered by ImageId.
 

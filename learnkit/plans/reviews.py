@@ -6,7 +6,7 @@ Rows repeated under one ``review_id`` are copies; every job keeps one row per id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnkit.functions import text as tx
@@ -14,6 +14,7 @@ from learnkit.functions.hashing import md5_64, murmur64a_utf8
 from learnkit.operators import similarity as sim
 from learnkit.operators import text_features as tf
 from learnkit.operators.sampling import hash_split, random_split
+from learnkit.operators.spelling import correct_words
 from learnkit.session import work_dir
 from learnkit.sources import tables
 from learnkit.sources.labeled_text import format_labeled_line, read_labeled_text, write_labeled_text
@@ -171,6 +172,45 @@ def length_quantiles(spark: SparkSession, data_dir: str, qs=(0.5, 0.9, 0.99), ac
     )
 
 
+def length_by_sentiment(spark: SparkSession, data_dir: str, percents=(10, 25, 50, 75, 90, 99)) -> DataFrame:
+    """Exact length quantiles of each sentiment's reviews.
+
+    Reviews are counted by length first; a sentiment then has as many rows as
+    there are different lengths.
+    """
+    lengths = tables.labelled_reviews(spark, data_dir).groupBy("sentiment", F.char_length("review").alias("length")).agg(F.count("*").alias("n"))
+    upto = Window.partitionBy("sentiment").orderBy("length")
+    totals = lengths.select("sentiment", "length", F.sum("n").over(upto).alias("within"), F.sum("n").over(Window.partitionBy("sentiment")).alias("reviews"))
+    wanted = totals.withColumn("percent", F.explode(F.array(*map(F.lit, percents)))).where("100 * within >= percent * reviews")
+    return wanted.groupBy("sentiment", "percent").agg(
+        F.first("reviews").alias("reviews"), F.min("length").cast("long").alias("length_at"))
+
+
+def spelling_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with unknown words replaced by vocabulary words one edit away."""
+    texts = _with_text(spark, data_dir).select("review_id", F.lower(tx.clean_text(F.col("review"))).alias("text"))
+    return correct_words(texts, "review_id", "text", tables.word_vectors(spark, data_dir))
+
+
+def sentiment_phrases(spark: SparkSession, data_dir: str, least: int = 5) -> DataFrame:
+    """Odds ratio, with its 95% interval, of every word and two-word phrase between positive and negative reviews."""
+    docs = tables.labelled_reviews(spark, data_dir).where(F.col("sentiment").isin(0, 1)).select(
+        "sentiment", tx.tokenize(tx.clean_text(F.col("review"))).alias("tokens")).checkpoint(eager=True)
+    sizes = docs.agg(F.count(F.when(F.col("sentiment") == 1, True)), F.count(F.when(F.col("sentiment") == 0, True))).first()
+    neighbours = F.filter(F.zip_with("tokens", F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)), lambda t: t.isNotNull())
+    terms = docs.select("sentiment", F.explode_outer(F.array_distinct(F.concat("tokens", neighbours))).alias("term")).where("term is not null")
+    counts = terms.groupBy("term").agg(
+        F.sum("sentiment").cast("long").alias("positive_reviews"), F.sum(1 - F.col("sentiment")).cast("long").alias("negative_reviews"),
+    ).where(F.col("positive_reviews") + F.col("negative_reviews") >= least)
+    p, n = F.col("positive_reviews") + 0.5, F.col("negative_reviews") + 0.5
+    without_p, without_n = F.lit(sizes[0] + 1.0) - p, F.lit(sizes[1] + 1.0) - n
+    spread = 1.96 * F.sqrt(1 / p + 1 / without_p + 1 / n + 1 / without_n)
+    ratio = p * without_n / (n * without_p)
+    return counts.select(
+        "term", "positive_reviews", "negative_reviews", ratio.alias("odds_ratio"),
+        (ratio * F.exp(-spread)).alias("odds_low"), (ratio * F.exp(spread)).alias("odds_high"))
+
+
 # ------------------------------------------------------------ splits
 def random_split_parts(spark: SparkSession, data_dir: str, seed: int = 42, train_share: float = 0.8) -> DataFrame:
     df = tables.labelled_reviews(spark, data_dir).select("review_id")

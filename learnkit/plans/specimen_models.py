@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnkit.models.common import SEED, positive_score, train_test, write_report
-from learnkit.plans.specimens import labelled_specimens
+from learnkit.plans.specimens import canonical_species, clean_measurements, labelled_specimens
 from learnkit.session import work_dir
 from learnkit.sources.tables import MEASUREMENTS, SPECIES
 
@@ -25,8 +25,8 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 def decision_tree(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Index species by frequency, mark slots with <= 4 values categorical, fit a Gini tree."""
-    df = _assembled(labelled_specimens(spark, data_dir))
-    train, test = train_test(df, "specimen_id", 0.7, SEED)
+    df = clean_measurements(spark, data_dir).withColumn("species", canonical_species()).where("species is not null")
+    train, test = train_test(_assembled(df), "specimen_id", 0.7, SEED)
     indexer = StringIndexer(inputCol="species", outputCol="species_idx", stringOrderType="frequencyDesc", handleInvalid="keep")
     slots = VectorIndexer(inputCol="features", outputCol="slots", maxCategories=4, handleInvalid="keep")
     tree = DecisionTreeClassifier(featuresCol="slots", labelCol="species_idx", impurity="gini", seed=SEED)

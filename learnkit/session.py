@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -74,5 +74,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/learnkit/{job}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only its own tasks, and expensive work is done once.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
