@@ -7,6 +7,7 @@ document, page or piece.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,16 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on: spark.learnkit.pseudonymKey, which real use must set."""
-    return spark.conf.get("spark.learnkit.pseudonymKey", "unset")
+    """The secret that pseudonyms depend on, from spark.learnkit.pseudonymKey.
+
+    Without one, the session draws its own at random: pseudonyms are then linked
+    within the session only, and nobody can undo them later.
+    """
+    key = spark.conf.get("spark.learnkit.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.learnkit.pseudonymKey", key)
+    return key
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

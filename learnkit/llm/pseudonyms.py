@@ -22,10 +22,13 @@ FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": rf"(?<![\d/.\-])(?:(?:19|20)\d\d(?:-{_MONTH}-{_DAY}|/{_MONTH}/{_DAY})|{_MONTH}/{_DAY}/(?:19|20)\d\d|{_DAY}\.{_MONTH}\.(?:19|20)\d\d)(?![/.\-]?\d)",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])|(?<![0-9A-Za-z])(?=[A-F]*\d)(?=\d*[A-F])[0-9A-F]{32,64}(?![0-9A-Za-z])",
     "phone": r"(?<![\d+])\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?(?:\d[ .\-](?=(?:[ .\-]?\d){6}))?\d{2,4}(?:[ .\-]?\d{2,4}){1,3}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d\-])\d{3}-\d{3}-\d{4}(?![\d\-])",
     "id_number": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
-    "card": r"(?<![\d.])\d{4}([ \-]?)\d{4}\1\d{4}\1\d{1,7}(?![\d])|(?<![\d.])3[47]\d{2}([ \-]?)\d{6}\2\d{5}(?!\d)",
+    "national_phone": r"(?<=\b(?:[Tt]el|[Tt]elefon|[Tt][ée]l[ée]phone|[Tt]el[ée]fono|[Pp]hone|[Mm]obile|[Mm]obil|[Ff]ax|[Cc]all|[Rr]ing)[.:]{0,2} {0,2})0\d{1,4}(?:[ /\-]?\d{2,8}){1,4}(?!\d)",
+    # First digits that card issuers use.
+    "card": r"(?<![\d.])(?=[3-6]|2[2-7])\d{4}([ \-]?)\d{4}\1\d{4}\1\d{1,7}(?![\d])|(?<![\d.])3[47]\d{2}([ \-]?)\d{6}\2\d{5}(?!\d)",
 }
 _DATE_LAYOUTS = ["yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy"]
 # 1900-01-01 to 2099-12-31 has 73,049 = 17 x 4,297 days.
@@ -56,9 +59,9 @@ def permute_digits(digits: Column, key: str) -> Column:
     return F.transform(F.array(pair), lambda p: F.concat(F.lpad(p["l"].cast("string"), half, "0"), F.lpad(p["r"].cast("string"), rest, "0")))[0]
 
 
-def _fill(layout: Column, digits: Column) -> Column:
-    """``layout`` with its digits replaced by ``digits``, in order."""
-    step = lambda a, c: F.when(c.rlike("[0-9]"), F.struct(F.concat(a["s"], F.substring(digits, a["i"], F.lit(1))).alias("s"), (a["i"] + 1).alias("i"))).otherwise(
+def _fill(layout: Column, new: Column, places: str = "[0-9]") -> Column:
+    """``layout`` with the characters at its ``places`` replaced by those of ``new``, in order."""
+    step = lambda a, c: F.when(c.rlike(places), F.struct(F.concat(a["s"], F.substring(new, a["i"], F.lit(1))).alias("s"), (a["i"] + 1).alias("i"))).otherwise(
         F.struct(F.concat(a["s"], c).alias("s"), a["i"].alias("i")))
     return F.aggregate(F.split(layout, ""), F.struct(F.lit("").alias("s"), F.lit(1).alias("i")), step, lambda a: a["s"])
 
@@ -71,20 +74,40 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Valid card numbers become valid ones; others keep their distance from validity."""
+    """Another valid card number; the first two digits, which name the issuer, stay."""
     digits = F.regexp_replace(value, r"\D", "")
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    body = permute_digits(F.substring(digits, F.lit(3), F.length(digits) - 3), key)
+    build = lambda new: _fill(value, F.concat(new, _check_digit(new).cast("string")))
+    return F.transform(F.array(F.concat(F.left(digits, F.lit(2)), body)), build)[0]
+
+
+def _valid_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, r"\D", "")
+    return _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")
+
+
+def _account_remainder(account: Column) -> Column:
+    """An account number's remainder by 97, its first four characters moved to the end and letters read as 10 to 35."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.left(account, F.lit(4)))
+    step = lambda r, c: F.when(c.rlike("[0-9]"), (r * 10 + F.ascii(c) - 48) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97)
+    return F.aggregate(F.split(moved, ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another valid account number of the same country and layout."""
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    country = F.left(account, F.lit(2))
 
     def build(new: Column) -> Column:
-        check = (F.right(digits, F.lit(1)).cast("int") - _check_digit(body) + _check_digit(new) + 10) % 10
-        return _fill(value, F.concat(new, check.cast("string")))
+        check = F.lpad((98 - _account_remainder(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0")
+        return _fill(value, F.concat(country, check, new), "[0-9A-Z]")
 
-    return F.transform(F.array(permute_digits(body, key)), build)[0]
+    return F.transform(F.array(_letters(F.substring(account, F.lit(5), F.length(account)), key)), build)[0]
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays, and so does a trunk zero in brackets, which some writers leave out."""
-    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .\-(])(?:[ .\-]?\(0\))?|\+\d)?", 1)
+    """The country code stays, and so does a trunk zero."""
+    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .\-(])(?:[ .\-]?\(0\))?|\+\d|0)?", 1)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _fill(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key)))
 
@@ -141,16 +164,26 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(_letters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def _looks_like(value: Column, kind: str) -> Column:
+    return value.rlike(f"^(?:{FORMATS[kind]})$")
+
+
+def is_personal(value: Column) -> Column:
+    """Whether a value that matches a format also passes the format's own check, if it has one."""
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    return F.when(_looks_like(value, "iban"), _account_remainder(account) == 1).when(_looks_like(value, "card"), _valid_card(value)).otherwise(True)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches a format."""
-    whole = lambda kind: value.rlike(f"^(?:{FORMATS[kind]})$")
     return (
         F.when(value.contains("@"), _email(value, key))
-        .when(whole("address"), _address(value, key))
-        .when(whole("date"), _date(value, key))
+        .when(_looks_like(value, "address"), _address(value, key))
+        .when(_looks_like(value, "date"), _date(value, key))
+        .when(_looks_like(value, "iban"), _iban(value, key))
         .when(value.rlike("^[0-9a-fA-F]{32,64}$") & value.rlike("[a-fA-F]"), _letters(value, key, 6))
-        .when(whole("phone"), _phone(value, key))
-        .when(whole("id_number"), _fill(value, permute_digits(F.regexp_replace(value, r"\D", ""), key)))
+        .when(_looks_like(value, "phone") | value.rlike(r"^0[\d /\-]+$"), _phone(value, key))
+        .when(_looks_like(value, "id_number"), _fill(value, permute_digits(F.regexp_replace(value, r"\D", ""), key)))
         .otherwise(_card(value, key))
     )
 
@@ -159,8 +192,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     """Replace personal values in whole texts; ``count`` names a column for how many were found.
 
     Covers e-mail addresses, IPv4 addresses, calendar dates from 1900 to 2099,
-    telephone and card-like numbers, nine-digit identity numbers and hexadecimal
-    secrets.  Null and empty texts stay as they are, with 0 found.  Other columns
+    card and bank account numbers whose check digits are right, nine-digit
+    identity numbers, hexadecimal secrets, and telephone numbers with a country
+    code, of the North American form, or after a word such as "call".  Null and empty texts stay as they are, with 0 found.  Other columns
     pass through, but for one named like ``count``, which is replaced.
     """
     # Back-references count groups from the start of the joined pattern; the formats before "card" have none.
@@ -171,8 +205,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
 
     def rebuild(hits: Column) -> Column:
         gaps = F.split(value, "|".join(FORMATS.values()), -1)
-        joined = F.zip_with(gaps, hits, lambda gap, hit: F.concat(gap, F.when(hit.isNull(), "").otherwise(pseudonym(hit, key))))
-        return F.struct(F.when(F.size(hits) > 0, F.array_join(joined, "")).otherwise(value).alias("text"), F.size(hits).cast("long").alias("n"))
+        new = lambda hit: F.when(hit.isNull(), "").when(is_personal(hit), pseudonym(hit, key)).otherwise(hit)
+        joined = F.zip_with(gaps, hits, lambda gap, hit: F.concat(gap, new(hit)))
+        return F.struct(F.when(F.size(hits) > 0, F.array_join(joined, "")).otherwise(value).alias("text"), F.size(F.filter(hits, is_personal)).cast("long").alias("n"))
 
     done = docs.withColumn("_done", F.transform(F.array(found), rebuild)[0])
     out = [F.col("_done.text").alias(c) if c == text else F.col(c) for c in docs.columns if c != count]

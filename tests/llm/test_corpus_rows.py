@@ -158,6 +158,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[90].text, got[91].text, got[92].text) == ("on 2023-02-30 v 1.2.3", None, "")
 
 
+def test_pseudonyms_check_numbers_first(spark):
+    # All of these numbers are made up, or published as examples.
+    other = ["ISBN 9780306406157", "at 1700000000123 ms", "no 4111 1111 1111 1112", "DE88 3704 0044 0532 0130 00", "item 030 1234567"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"]
+    rows = [*enumerate(other), *((10 + i, f"to {a}.") for i, a in enumerate(accounts)), (20, "Please call 030 1234567 now"), (21, "Tel.: 030/1234567")]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    assert [(got[i].text, got[i].n_replaced) for i in range(len(other))] == [(t, 0) for t in other]
+    new = [re.fullmatch(r"to (.*)\.", got[10 + i].text)[1] for i in range(len(accounts))]
+    for old, value in zip(accounts, new):
+        assert old != value and old[:2] == value[:2]
+        assert re.sub("[A-Z]", "A", re.sub(r"\d", "0", value)) == re.sub("[A-Z]", "A", re.sub(r"\d", "0", old))
+        compact = value.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    assert new[0].replace(" ", "") == new[1]
+    numbers = re.fullmatch(r"Please call (0.*) now", got[20].text)[1], re.fullmatch(r"Tel\.: (0.*)", got[21].text)[1]
+    assert numbers[0] != "030 1234567" and numbers[0].replace(" ", "/") == numbers[1]
+
+
 def test_phone_numbers_in_short_groups(spark):
     # All of these numbers are made up.
     numbers = ["+45 12 34 56 78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+36 (1) 234 5678", "+47 12 34 56 78"]
