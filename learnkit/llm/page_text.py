@@ -21,6 +21,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-z
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "annotation", "annotation-xml", "object", "canvas", "audio", "video", "select", "button", "xmp"}
 TO_THE_END = {"script", "style"}  # without an end tag, these hold the rest of the page
+DEEPEST = 400  # levels of elements that are told apart
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -40,12 +41,14 @@ _UNWANTED = re.compile(
     r"(?:^|[\s_\-])(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|comment\w*|disqus\w*|repl(?:y|ies)|respond|sidebar\w*|side|rail|"
     r"nav\w*|menu\w*|breadcrumb\w*|foot\w*|masthead|topbar|toolbar|cookie\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|newsletter|"
     r"subscri\w*|signup|login|share\w*|sharing|social\w*|related\w*|recommend\w*|widget\w*|pager|pagination|search|form|complementary|navigation|contentinfo)(?=$|[\s_\-\d])", re.I)
+# Labels that may just as well name a part of an article, such as its related work or a section on side effects.
+_DOUBTFUL = re.compile(r"side|rail|nav\w*|menu\w*|breadcrumb\w*|foot\w*|related\w*|recommend\w*|widget\w*|pager|pagination|search|form", re.I)
 _THREAD = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 _PAGE_HEADER = re.compile(r"(?:^|[\s_\-])(?:site|page|top|main)?[_\-]?header(?=$|[\s_\-])", re.I)
 
 
-# Why an element is unwanted: its tag, a label, or a label of a discussion.
-BY_TAG, BY_LABEL, BY_THREAD = 1, 2, 3
+# Why an element is unwanted: its tag, a label, a label of a discussion, or a doubtful label inside an article.
+BY_TAG, BY_LABEL, BY_THREAD, IN_DOUBT = 1, 2, 3, 4
 
 
 class Node:
@@ -63,8 +66,10 @@ def _unwanted(tag: str, attributes: str, inside_article: bool) -> int:
     labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)) if attributes and "=" in attributes else ""
     if not labels or tag in ("body", "html", "article", "main"):
         return 0
-    if _UNWANTED.search(labels):
-        return BY_THREAD if _THREAD.search(labels) else BY_LABEL
+    if found := [m[0].strip(" \t\n\r\f_-") for m in _UNWANTED.finditer(labels)]:
+        if _THREAD.search(labels):
+            return BY_THREAD
+        return IN_DOUBT if inside_article and all(map(_DOUBTFUL.fullmatch, found)) else BY_LABEL
     return BY_LABEL if not inside_article and _PAGE_HEADER.search(labels) else 0
 
 
@@ -79,12 +84,18 @@ def _spare_wrappers(root: Node) -> int:
     removed: list[tuple[int, Node]] = []
 
     def measure(node: Node) -> int:
-        size = 0
+        size = linked = 0
         for part in node.parts:
             if isinstance(part, str):
                 size += len(part.strip())
             elif part.tag != "a":
                 size += measure(part)
+                linked += part.linked
+            else:
+                linked += measure(part) + part.linked
+        node.linked = linked
+        if node.unwanted == IN_DOUBT:  # prose stays, lists of links go
+            node.unwanted = BY_LABEL if linked >= size else 0
         if node.tag in ("article", "main") and size > longest.get(node.tag, (0, node))[0]:
             longest[node.tag] = size, node
         if node.unwanted:
@@ -109,6 +120,7 @@ def parse(page: str, labels: bool = True) -> Node:
     root = at = Node("html", None)
     place, articles, depth = 0, 0, 0
     endless = set()  # tags that no end tag follows any more
+    flat: list[str] = []  # open elements below the deepest level, whose text counts for that level
     while found := _TAG.search(page, place):
         if found.start() > place:
             at.parts.append(html.unescape(page[place:found.start()]))
@@ -117,6 +129,10 @@ def parse(page: str, labels: bool = True) -> Node:
             continue
         tag = found[2].lower()
         if found[1]:
+            if tag in flat:
+                while flat.pop() != tag:
+                    pass
+                continue
             node = at
             while node is not root and node.tag != tag:
                 node = node.up
@@ -152,7 +168,10 @@ def parse(page: str, labels: bool = True) -> Node:
                 node = at
             else:
                 node = node.up
-        if depth < 400:
+        if depth >= DEEPEST:
+            flat.append(tag)
+            at.parts.append("" if tag in INLINE else " ")
+        else:
             node = Node(tag, at, _unwanted(tag, found[3] if labels else "", articles > 0))
             at.parts.append(node)
             at = node
@@ -165,7 +184,7 @@ def parse(page: str, labels: bool = True) -> Node:
 
 def _score(node: Node, link: bool, scored: list[Node]) -> str:
     """Count text and links below a node, pass a paragraph's points on; returns its inline text."""
-    own = []
+    own, node.linked = [], 0
     for part in node.parts:
         if isinstance(part, str):
             own.append(part)

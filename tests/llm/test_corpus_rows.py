@@ -242,6 +242,20 @@ def test_labelled_wrappers_keep_their_article():
     assert page_text.main_text(widgets).split("\n") == [f"Part {i}, of three" for i in range(3)]
 
 
+def test_labelled_parts_of_an_article_stay():
+    prose = "<p>Fish, chips and peas, and more of it.</p>"
+    page = f"""<article>{prose}<section class='related-work'><h2 class='form'>Earlier work</h2><p>Others fried it, too.</p></section>
+        <div class='footnotes'><p>Salt, to taste. <a href=x>Back</a></p></div><div class='related'><p>More: <a href=x>Ten ways to fry</a></p></div>
+        <div class='ad'><p>Buy oil, now</p></div><div class='comments'><p>Nice, one</p></div><form>Join, now</form></article>"""
+    assert page_text.main_text(page).split("\n") == [
+        "Fish, chips and peas, and more of it.", "Earlier work", "Others fried it, too.", "Salt, to taste. Back"]
+
+
+def test_deeply_nested_elements():
+    page = "<article><p>One, two</p>" + "<div>" * 5000 + "<p>Three, four</p>" + "</div>" * 5000 + "<p>Five, six</p></article><footer>f</footer>"
+    assert page_text.main_text(page).split("\n") == ["One, two", "Three, four", "Five, six"]
+
+
 def test_split_articles_stay_whole():
     long = "<p>" + "Fish, chips, peas and more of it. " * 20 + "</p>"
     parts = f"<h2>One</h2><section>{long}</section><h2>Two</h2><section><p>The end.</p></section>"
