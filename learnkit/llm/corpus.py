@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def text_chunks(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tup
         yield first, held
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for mapInArrow, which at the end of a task gives unused memory back to the system.
+
+    Spark reuses Python workers, so what one job leaves there burdens the next.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def crc_mod(id_column: str, n: int):
     """crc32 of the id written as text, modulo ``n``: the fold of a row."""
     return F.crc32(F.col(id_column).cast("string")) % n

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnkit.llm.components import connected
-from learnkit.llm.corpus import stage, text_chunks
+from learnkit.llm.corpus import stage, text_chunks, tidy
 from learnkit.llm.word_hashes import word_hashes
 
 SKETCH_BITS, SKETCH_PARTS = 22, 64
@@ -77,7 +77,7 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([level], pa.binary())], names=["part", "counts"])
 
     schema = "part int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema)
+    summed = docs.select("text").mapInArrow(tidy(count), schema).repartition("part").mapInArrow(add, schema)
     levels = {r[0]: np.frombuffer(bytes(r[1]), np.uint8) for r in summed.collect()}  # one byte per sketch cell in all
     return np.concatenate([levels.get(i, np.zeros(cells, np.uint8)) for i in range(SKETCH_PARTS)])
 
@@ -103,7 +103,7 @@ def describe(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> D
                 names=["key", "n", "node", "prefix"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, n long, node long, prefix array<long>")
+    return docs.select("key", "text").mapInArrow(tidy(run), f"key {kind}, n long, node long, prefix array<long>")
 
 
 def set_name(found: np.ndarray) -> int:
@@ -195,7 +195,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
                     names=["node", "shingles"])
 
     held = docs.join(keys.withColumnRenamed("key", "wanted"), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
-    held = stage(held.select("text").mapInArrow(sets, "node long, shingles array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
+    held = stage(held.select("text").mapInArrow(tidy(sets), "node long, shingles array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
     both = pairs.join(held.select(F.col("node").alias("x"), F.col("shingles").alias("s")), "x").join(
         held.select(F.col("node").alias("y"), F.col("shingles").alias("t")), "y")
     common = F.size(F.array_intersect("s", "t"))

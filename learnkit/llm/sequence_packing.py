@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnkit.llm.corpus import stage, text_chunks
+from learnkit.llm.corpus import stage, text_chunks, tidy
 
 CAPACITY = 2048
 ROUNDS = 1000
@@ -106,7 +106,7 @@ class DocumentTokens:
 
 @functools.lru_cache(maxsize=1)
 def document_tokens(tokenizer_json: str) -> DocumentTokens:
-    """One encoder for all tasks of a Python worker, so that its words stay known."""
+    """One encoder for all tasks of a Python worker; each task forgets its words."""
     return DocumentTokens(tokenizer_json)
 
 
@@ -147,10 +147,12 @@ def token_pieces(
                     columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        if encode.words:
+            encode.words.clear()
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, schema)
+    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(tidy(run), schema)
 
 
 def best_configuration(weight: np.ndarray, capacity: int) -> dict[int, int]:

@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from learnkit.llm.corpus import stage, text_chunks
+from learnkit.llm.corpus import stage, text_chunks, tidy
 
 FEATURE_BITS = 18
 MAX_LABELLED = 20_000
@@ -43,7 +44,7 @@ _EDGES = ".,;:?!\"'()[]{}<>*#%&|-_/\\~`^=…«»“”‘’¡¿"
 _LEADING_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES)
 _STRETCHED, _DOUBLED = re.compile(r"(.)\1{2,}"), re.compile(r"(.)\1")
 _PADDING = set(" .-_*'~,/")
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*~]{1,2}(?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*~]+(?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
 _SYMBOLS = 64
 
 
@@ -75,15 +76,19 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], names=["code", "n"])
 
     counts = np.full(_SYMBOLS**3, 0.05)
-    found = docs.select(F.col(text).cast("string")).mapInArrow(run, "code long, n long")
+    found = docs.select(F.col(text).cast("string")).mapInArrow(tidy(run), "code long, n long")
     summed = found.groupBy("code").agg(F.sum("n").alias("n")).toArrow()  # at most 64^3 rows
     counts[summed["code"].to_numpy()] += summed["n"].to_numpy()
     counts = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
     return np.log(counts / counts.sum(2, keepdims=True)).astype(np.float32)
 
 
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest word behind a lower-case token that may be disguised."""
+def restore(token: str, model: np.ndarray, repeats: bool = False) -> str:
+    """The likeliest word behind a lower-case token that may be disguised.
+
+    A character that repeats the one before it may be left out, unless ``repeats``
+    are meant.  A sign that can stand for a letter always does.
+    """
     best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # words as nested pairs (all before, last letter)
     last = ""
     for char in token:
@@ -91,8 +96,9 @@ def restore(token: str, model: np.ndarray) -> str:
         if char in _PADDING:
             options.append(("", 0.0))
         elif char == last:
-            options.append(("", DROP_REPEAT))
-        elif not char.isalpha():
+            if not repeats:
+                options.append(("", DROP_REPEAT))
+        elif not char.isalpha() and char not in LOOKALIKES:
             options.append(("", DROP))
         last = char
         ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
@@ -172,10 +178,13 @@ def readings(token: str, model: np.ndarray, known: Callable[[str], bool] = lambd
             return found
     else:
         found = {w for w in re.findall(r"[^\W\d_]+", plain) if len(w) > 2}
-        odd = sum(map(str.isalpha, plain)) * 5 >= len(plain) * 2
+        letters = sum(map(str.isalpha, plain))
+        odd = letters * 5 >= len(plain) * 2 or letters > 0 and all(c.isalpha() or c in LOOKALIKES for c in plain)
     disguised = token.rstrip(_EDGES).lstrip(_LEADING_EDGES)
     if odd and len(plain) >= 3:
         found |= {restore(plain, model), restore(disguised, model)}
+        if _DOUBLED.search(plain):
+            found.add(restore(plain, model, repeats=True))
     elif plain and disguised != plain:
         found.add(restore(disguised, model))
     return {w for w in found if w}
@@ -282,7 +291,7 @@ def learn(docs: DataFrame, model: np.ndarray, text: str = "text", label: str = "
             found = fit_logistic(table["label"].to_numpy(), on.flatten().to_numpy(), starts)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.float64())], names=["feature", "weight"])
 
-    sample = rows.select("text", "label", place.alias("place")).repartition(6).mapInArrow(run, "label double, place long, on array<int>")
+    sample = rows.select("text", "label", place.alias("place")).repartition(6).mapInArrow(tidy(run), "label double, place long, on array<int>")
     fitted = stage(sample, "toxicity_sample").coalesce(1).mapInArrow(fit, "feature int, weight double").toArrow()
     weights = dict(zip(fitted["feature"].to_pylist(), fitted["weight"].to_pylist()))  # at most 2^FEATURE_BITS + 1
     return weights, weights.pop(INTERCEPT, 0.0 if weights else -20.0)
@@ -295,16 +304,19 @@ def score(docs: DataFrame, model: np.ndarray, weights: dict[int, float], interce
     of these names are replaced; those in ``dropped`` are not carried on.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model, weights))
+    carried = [c for c in docs.columns if c not in ("score", "predicted", *dropped)]
+    # Texts that are carried on anyway are sent to Python once.
+    read = carried.index(text) if text in carried and docs.schema[text].dataType == T.StringType() else len(carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, weights = sent.value
         known = TokenFeatures(letters, weights)
         for batch in batches:
-            total = [intercept + sum(map(weights.get, text_features(v.as_py() or "", known))) for v in batch.column(batch.num_columns - 1)]
+            total = [intercept + sum(map(weights.get, text_features(v.as_py() or "", known))) for v in batch.column(read)]
             value = [1 / (1 + exp(-max(-500.0, min(500.0, x)))) for x in total]
-            out = [*batch.columns[:-1], pa.array(value, pa.float64()), pa.array([int(v >= 0.5) for v in value], pa.int32())]
-            yield pa.RecordBatch.from_arrays(out, names=[*batch.schema.names[:-1], "score", "predicted"])
+            out = [*batch.columns[:len(carried)], pa.array(value, pa.float64()), pa.array([int(v >= 0.5) for v in value], pa.int32())]
+            yield pa.RecordBatch.from_arrays(out, names=[*carried, "score", "predicted"])
 
-    kept = docs.select(*[c for c in docs.columns if c not in ("score", "predicted", *dropped)], F.col(text).cast("string").alias("_read"))
+    kept = docs.select(*carried, *([F.col(text).cast("string").alias("_read")] if read == len(carried) else []))
     schema = kept.drop("_read").withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(tidy(run), schema)

@@ -25,6 +25,13 @@ def test_disguised_words_are_restored(spark, data_dir):
         assert word in toxicity.readings(disguised, model)
 
 
+def test_signs_repeats_and_gaps(spark, data_dir):
+    model = toxicity.letter_model(read(spark, data_dir, "documents"))
+    for written, word in {"1d10t": "idiot", "id1ot": "idiot", "1d1o7": "idiot", "w0rthl3ss": "worthless", "5h17": "shit", "i   d   i   o   t": "idiot"}.items():
+        assert word in toxicity.readings(written, model)
+    assert toxicity.readings("2024", model) == set()
+
+
 def test_insults_in_spaced_runs_are_scored(spark, data_dir):
     # These texts are made up.
     texts = {
