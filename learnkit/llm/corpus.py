@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_chunks(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_chunks(texts: list[str | None], chars: int = 250_000) -> Iterator[tuple[int, list[str]]]:
     """Whole texts (nulls as empty ones) in runs of about ``chars`` characters, with the place of the first."""
     first, size, held = 0, 0, []
     for i, text in enumerate(texts):
@@ -41,15 +42,31 @@ def text_chunks(texts: list[str | None], chars: int = 1_000_000) -> Iterator[tup
         yield first, held
 
 
-def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``run`` for mapInArrow, which at the end of a task gives unused memory back to the system.
+_kept: dict[str, object] = {}  # what the running job keeps in this Python worker from task to task
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """An object made once for all tasks of a job in a Python worker; the next job's first task drops it."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], keeps: str | None = None) -> Callable:
+    """``run`` for mapInArrow, in a worker that holds no more than the job needs.
 
     Spark reuses Python workers, so what one job leaves there burdens the next.
+    Objects kept under other names than ``keeps`` go before a task, and unused
+    memory goes back to the system after it.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in _kept.keys() - {keeps}:
+            del _kept[name]
         yield from run(batches)
         pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+            trim(0)
 
     return task
 

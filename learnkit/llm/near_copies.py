@@ -59,12 +59,12 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
     cells = 2**SKETCH_BITS // SKETCH_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2**SKETCH_BITS, np.int64)
+        total = np.zeros(2**SKETCH_BITS, np.uint32)
         for batch in batches:
             for _, chunk in text_chunks(batch.column(0).to_pylist()):
-                found = np.concatenate(shingle_sets(chunk, width)) >> np.uint64(64 - SKETCH_BITS)
-                total += np.bincount(found.astype(np.int64), minlength=len(total))
-        parts = [zlib.compress(np.minimum(p, 2**32 - 1).astype("<u4").tobytes(), 1) for p in np.split(total, SKETCH_PARTS)]
+                found, n = np.unique(np.concatenate(shingle_sets(chunk, width)) >> np.uint64(64 - SKETCH_BITS), return_counts=True)
+                total[found.astype(np.int64)] += n.astype(np.uint32)
+        parts = [zlib.compress(p.astype("<u4").tobytes(), 1) for p in np.split(total, SKETCH_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

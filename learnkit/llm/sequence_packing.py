@@ -13,7 +13,6 @@ name their places.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import zlib
@@ -27,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnkit.llm.corpus import stage, text_chunks, tidy
+from learnkit.llm.corpus import kept, stage, text_chunks, tidy
 
 CAPACITY = 2048
 ROUNDS = 1000
@@ -104,12 +103,6 @@ class DocumentTokens:
         return encode_ids(self.tokenizer, first) + b"".join(map(self.words.__getitem__, rest))
 
 
-@functools.lru_cache(maxsize=1)
-def document_tokens(tokenizer_json: str) -> DocumentTokens:
-    """One encoder for all tasks of a Python worker; each task forgets its words."""
-    return DocumentTokens(tokenizer_json)
-
-
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` tokens: all full but perhaps the first."""
     head = n % capacity or capacity
@@ -128,7 +121,7 @@ def token_pieces(
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = document_tokens(sent.value), np.array([end_id], "<u4").tobytes()
+        encode, end = kept("tokenizer", lambda: DocumentTokens(sent.value)), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             keys = batch.column(0).to_pylist()
             # Token ids leave in small batches, as they would fill a worker's memory otherwise.
@@ -147,12 +140,10 @@ def token_pieces(
                     columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
-        if encode.words:
-            encode.words.clear()
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(tidy(run), schema)
+    return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(tidy(run, keeps="tokenizer"), schema)
 
 
 def best_configuration(weight: np.ndarray, capacity: int) -> dict[int, int]:
