@@ -12,21 +12,24 @@ chosen with
     gain = 1/2 [GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)] - gamma
 
 trying missing values on both sides.  Leaves are -G / (H + l), shrunk by the
-learning rate.  Node assignment and margin updates are column expressions,
-and the training rows are checkpointed every few rounds so the plan stays
-short.
+learning rate.  Every task sums its own rows before anything is shuffled, and
+margins are written every few rounds, so few trees are worked out again.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnkit.session import staged
+
 EPS = 1e-16
 
 
@@ -135,15 +138,6 @@ def _tree_expr(tree: Tree, bins: Sequence[Column], node: int = 0) -> Column:
     )
 
 
-def _node_update(node: Column, splits: dict, bins: Sequence[Column]) -> Column:
-    """Move rows of split nodes one level down; rows at leaves keep their node."""
-    expr = node
-    for n, (j, cut, mleft) in splits.items():
-        child = F.when(_goes_left(bins[j], cut, mleft), F.lit(2 * n + 1)).otherwise(F.lit(2 * n + 2))
-        expr = F.when(node == F.lit(n), child).otherwise(expr)
-    return expr
-
-
 def _softmax(margins: Sequence[Column]) -> list[Column]:
     top = F.greatest(*margins) if len(margins) > 1 else margins[0]
     exps = [F.exp(m - top) for m in margins]
@@ -177,6 +171,61 @@ def _best_split(hist: dict, total: tuple, reg_lambda: float, gamma: float, min_c
     return best
 
 
+def _nodes(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """The node that each column of ``bins`` (features x rows, -1 for missing) reaches."""
+    node = np.zeros(bins.shape[1], np.int64)
+    for n, (j, cut, missing_left) in sorted(tree.splits.items()):
+        at = np.flatnonzero(node == n)
+        b = bins[j, at]
+        node[at] = np.where(np.where(b < 0, missing_left, b < cut), 2 * n + 1, 2 * n + 2)
+    return node
+
+
+def _histograms(rows: DataFrame, added: list[list[Tree]], growing: list[Tree], nbins: list[int]) -> DataFrame:
+    """Sums of gradients and Hessians per class, node, feature and bin.
+
+    Each task adds up its own rows, so what is shuffled does not grow with them.
+    ``rows`` has ``y``, ``bins`` and the ``margins`` without the trees in ``added``.
+    """
+    width = max(nbins, default=0) + 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bins = batch.column("bins").flatten().to_numpy().reshape(batch.num_rows, -1).T
+            margins = batch.column("margins").flatten().to_numpy().reshape(batch.num_rows, -1).T.copy()
+            for trees in added:
+                for k, tree in enumerate(trees):
+                    nodes = _nodes(tree, bins)
+                    leaf = np.zeros(int(nodes.max()) + 1)
+                    for n, value in tree.leaves.items():
+                        if n < len(leaf):
+                            leaf[n] = value
+                    margins[k] += leaf[nodes]
+            odds = np.exp(margins - margins.max(0))
+            p = odds / odds.sum(0)
+            for k, tree in enumerate(growing):
+                g, h = p[k] - (batch.column("y").to_numpy() == k), np.maximum(2 * p[k] * (1 - p[k]), EPS)
+                nodes = _nodes(tree, bins)
+                for n in np.unique(nodes).tolist():
+                    if n in tree.leaves:
+                        continue
+                    own = nodes == n
+                    held = total.setdefault((k, n), np.zeros((len(nbins), width, 2)))
+                    for j, b in enumerate(bins[:, own]):
+                        held[j, :, 0] += np.bincount(b + 1, g[own], width)
+                        held[j, :, 1] += np.bincount(b + 1, h[own], width)
+        out = [(k, n, j, b - 1, *held[j, b].tolist()) for (k, n), held in total.items() for j, b in np.argwhere(held[:, :, 1]).tolist()]
+        columns = list(zip(*out)) or [()] * 6
+        types = [pa.int32()] * 4 + [pa.float64()] * 2
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["k", "node", "j", "bin", "g", "h"])
+
+    found = rows.select("y", "bins", "margins").mapInArrow(run, "k int, node int, j int, bin int, g double, h double")
+    return found.groupBy("k", "node", "j", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+
+
 def fit_newton_boost(
     df: DataFrame,
     features: Sequence[str],
@@ -192,90 +241,47 @@ def fit_newton_boost(
     missing: float | None = -999.0,
     checkpoint_every: int = 5,
 ) -> NewtonBooster:
-    """``label`` holds class indices 0..num_classes-1."""
+    """``label`` holds class indices 0..num_classes-1; at least one feature is needed."""
     features = list(features)
-    k_cls = num_classes
-    cleaned = df.select(F.col(label).cast("int").alias("_y"), *[_clean(F.col(c), missing).alias(c) for c in features])
+    cleaned = df.select(F.col(label).cast("int").alias("y"), *[_clean(F.col(c), missing).alias(c) for c in features])
     probs = [i / bins for i in range(1, bins)]
-    qs = cleaned.approxQuantile(features, probs, 0.001) if features else []
-    thresholds = [sorted({float(v) for v in q if v is not None and not math.isnan(v)}) for q in qs]
-    model = NewtonBooster(features, thresholds, k_cls, [], missing)
+    thresholds = [sorted({float(v) for v in q if v is not None and not math.isnan(v)}) for q in cleaned.approxQuantile(features, probs, 0.001)]
+    model = NewtonBooster(features, thresholds, num_classes, [], missing)
     nbins = [len(t) for t in thresholds]
+    binned = F.array(*[F.coalesce(_bin_expr(F.col(c), t), F.lit(-1)) for c, t in zip(features, thresholds)])
+    work = staged(cleaned.select("y", binned.alias("bins"), F.array(*[F.lit(0.0)] * num_classes).alias("margins")), "boosting_rows")
 
-    work = cleaned.select(
-        "_y", *[_bin_expr(F.col(c), t).alias(f"_b{j}") for j, (c, t) in enumerate(zip(features, thresholds))]
-    )
-    work = work.select("*", *[F.lit(0.0).alias(f"_m{k}") for k in range(k_cls)]).checkpoint(eager=True)
-    bin_cols = [F.col(f"_b{j}") for j in range(len(features))]
-
+    added: list[list[Tree]] = []  # rounds whose trees the stored margins lack
     for r in range(rounds):
-        p = _softmax([F.col(f"_m{k}") for k in range(k_cls)])
-        step = work.select(
-            "*",
-            *[(p[k] - (F.col("_y") == k).cast("double")).alias(f"_g{k}") for k in range(k_cls)],
-            *[F.greatest(2.0 * p[k] * (1.0 - p[k]), F.lit(EPS)).alias(f"_h{k}") for k in range(k_cls)],
-            *[F.lit(0).alias(f"_n{k}") for k in range(k_cls)],
-        )
-        trees = [Tree() for _ in range(k_cls)]
-        open_nodes = [{0} for _ in range(k_cls)]
-        child_sums: list[dict] = [dict() for _ in range(k_cls)]
-        for depth in range(max_depth + 1):
-            if depth == max_depth:
-                # Leaves at the deepest level take the sums found when their parent split.
-                for k in range(k_cls):
-                    for n in open_nodes[k]:
-                        g_sum, h_sum = child_sums[k][n]
-                        trees[k].leaves[n] = -g_sum / (h_sum + reg_lambda) * eta
-                break
-            rows = step.select(
-                F.explode(
-                    F.array(*[
-                        F.struct(
-                            F.lit(k).alias("k"), F.col(f"_n{k}").alias("node"), F.lit(j).alias("j"),
-                            F.coalesce(bin_cols[j], F.lit(-1)).alias("bin"),
-                            F.col(f"_g{k}").alias("g"), F.col(f"_h{k}").alias("h"),
-                        )
-                        for k in range(k_cls) for j in range(max(1, len(features)))
-                    ])
-                ).alias("s")
-            ).select("s.*")
-            hist_rows = rows.groupBy("k", "node", "j", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
-            hist: dict = {}
-            totals: dict = {}
-            for hr in hist_rows:
-                key = (hr["k"], hr["node"])
-                hist.setdefault(key, {})[(hr["j"], hr["bin"])] = (hr["g"], hr["h"])
-                if hr["j"] == 0:
-                    tg, th = totals.get(key, (0.0, 0.0))
-                    totals[key] = (tg + hr["g"], th + hr["h"])
-            level_splits = [dict() for _ in range(k_cls)]
-            for k in range(k_cls):
-                child_sums[k] = {}
-                for n in sorted(open_nodes[k]):
-                    tot = totals.get((k, n))
-                    if tot is None:
-                        continue
-                    best = _best_split(hist[(k, n)], tot, reg_lambda, gamma, min_child_weight, nbins)
-                    if best is None:
-                        trees[k].leaves[n] = -tot[0] / (tot[1] + reg_lambda) * eta
-                    else:
-                        _, j, cut, mleft, left_sums, right_sums = best
-                        trees[k].splits[n] = (j, cut, mleft)
-                        level_splits[k][n] = (j, cut, mleft)
-                        child_sums[k][2 * n + 1] = left_sums
-                        child_sums[k][2 * n + 2] = right_sums
-                open_nodes[k] = {c for n in level_splits[k] for c in (2 * n + 1, 2 * n + 2)}
-            if not any(level_splits):
+        trees = [Tree() for _ in range(num_classes)]
+        open_nodes = {(k, 0) for k in range(num_classes)}
+        sums: dict[tuple[int, int], tuple[float, float]] = {}
+        for depth in range(max_depth):
+            hist: dict[tuple[int, int], dict] = {}
+            for k, node, j, b, g, h in _histograms(work, added, trees, nbins).collect():
+                hist.setdefault((k, node), {})[j, b] = (g, h)
+            ahead = set()
+            for k, n in sorted(open_nodes & hist.keys()):
+                found = hist[k, n]
+                total = tuple(sum(v[i] for (j, _), v in found.items() if j == 0) for i in (0, 1))
+                best = _best_split(found, total, reg_lambda, gamma, min_child_weight, nbins)
+                if best is None:
+                    trees[k].leaves[n] = -total[0] / (total[1] + reg_lambda) * eta
+                    continue
+                _, j, cut, missing_left, left, right = best
+                trees[k].splits[n] = (j, cut, missing_left)
+                sums[k, 2 * n + 1], sums[k, 2 * n + 2] = left, right
+                ahead |= {(k, 2 * n + 1), (k, 2 * n + 2)}
+            open_nodes = ahead
+            if not open_nodes:
                 break
-            step = step.select(
-                *[c for c in step.columns if not c.startswith("_n")],
-                *[_node_update(F.col(f"_n{k}"), level_splits[k], bin_cols).alias(f"_n{k}") for k in range(k_cls)],
-            )
+        for k, n in open_nodes:  # the deepest nodes take the sums found when their parent split
+            g, h = sums[k, n]
+            trees[k].leaves[n] = -g / (h + reg_lambda) * eta
         model.trees.append(trees)
-        work = work.select(
-            "_y", *[f"_b{j}" for j in range(len(features))],
-            *[(F.col(f"_m{k}") + _tree_expr(trees[k], bin_cols)).alias(f"_m{k}") for k in range(k_cls)],
-        )
-        if (r + 1) % checkpoint_every == 0:
-            work = work.checkpoint(eager=True)
+        added.append(trees)
+        if len(added) == checkpoint_every and r + 1 < rounds:
+            at = [F.when(F.get("bins", F.lit(j)) >= 0, F.get("bins", F.lit(j))) for j in range(len(features))]
+            margins = [sum((_tree_expr(t[k], at) for t in added), F.get("margins", F.lit(k))) for k in range(num_classes)]
+            work, added = staged(work.select("y", "bins", F.array(*margins).alias("margins")), "boosting_rows"), []
     return model

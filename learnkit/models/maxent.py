@@ -8,24 +8,30 @@ An event is an outcome with a bag of feature strings.  Weights exist only for
     w(f, y)       += ln(observed(f, y) / expected(f, y)) / C
 
 with C the largest number of features of any event, all from the same
-round's P.  The weight table is kept wide (one row per feature, one column
-per outcome).  Events are exploded to (event, feature) once, hash-partitioned
-by event and checkpointed; each round joins them with the weights (shipped
-to tasks when the table's row count is under a limit, a shuffle join
-otherwise), sums per event with a window that needs no shuffle on the
-event-partitioned rows, and aggregates the expectations per feature with
-map-side combining, so hot features (present in most events) never gather in
-one task.  The weight table is checkpointed every few rounds.
+round's P.
+
+What an event adds to the expectations depends on its features alone, so equal
+bags are merged into one row that holds its features as numbers and how many
+events it stands for.  In a round every task reads its bags, adds up what it
+expects of each feature, and only these sums are shuffled.  The weights, one
+vector per outcome, go to all tasks while there are at most
+``BROADCAST_FEATURE_LIMIT`` features.  Beyond that the bags are exploded once
+and joined with the weight table in every round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from learnkit.operators.ordering import global_position
+from learnkit.session import staged
+
 # Weight tables up to this many features are shipped to every task.
 BROADCAST_FEATURE_LIMIT = 2_000_000
 
@@ -38,6 +44,65 @@ def feature_strings(cols: Sequence[str]) -> Column:
     )
 
 
+def merged_events(events: DataFrame, features: str) -> DataFrame:
+    """One row per different bag of features: ``bag``, ``features`` and the number of events ``n``."""
+    bags = events.groupBy(F.sort_array(features).alias("features")).agg(F.count("*").alias("n")).where(F.size("features") > 0)
+    return staged(bags.withColumn("bag", F.monotonically_increasing_id()), "event_bags")
+
+
+def fit_maxent(events: DataFrame, key: str, outcome: str, features: str, rounds: int = 10) -> DataFrame:
+    """Returns the weight table (feature, outcome, weight) after ``rounds`` rounds."""
+    pairs = events.select(F.col(outcome).cast("string").alias("outcome"), F.explode(features).alias("feature"))
+    observed = staged(pairs.groupBy("feature", "outcome").agg(F.count("*").cast("double").alias("observed")), "observed_features")
+    names = observed.select("feature").distinct()
+    outcomes = sorted(r[0] for r in observed.select("outcome").distinct().collect())
+    most = events.agg(F.max(F.size(features))).first()[0] or 1
+    bags = merged_events(events, features)
+    if names.count() > BROADCAST_FEATURE_LIMIT:
+        return _fit_by_joins(bags, observed, outcomes, rounds, most)
+
+    numbered = staged(global_position(names, [F.col("feature")], "at").withColumn("at", (F.col("at") - 1).cast("int")), "numbered_features")
+    exploded = bags.select("bag", "n", F.explode("features").alias("feature")).join(numbered, "feature")
+    held = staged(exploded.groupBy("bag", "n").agg(F.collect_list("at").alias("on")).select("n", "on"), "numbered_bags")
+    place = F.array_position(F.array(*map(F.lit, outcomes)), F.col("outcome")) - 1 if outcomes else F.lit(0)
+    table = observed.join(numbered, "feature").select("at", place.cast("int").alias("y"), "observed").toArrow()  # as large as the model
+    at, y, seen = (table[c].to_numpy() for c in ("at", "y", "observed"))
+
+    weights = np.zeros((len(outcomes), int(at.max(initial=-1)) + 1))
+    for _ in range(rounds):
+        found = expectations(held, weights).toArrow()
+        expected = np.zeros_like(weights)
+        expected[found["y"].to_numpy(), found["at"].to_numpy()] = found["expected"].to_numpy()
+        weights[y, at] += np.log(seen / expected[y, at]) / most
+    fitted = pa.table({"at": at, "outcome": pa.array([outcomes[i] for i in y], pa.string()), "weight": weights[y, at]})
+    return numbered.join(events.sparkSession.createDataFrame(fitted), "at").select("feature", "outcome", "weight")
+
+
+def expectations(bags: DataFrame, weights: np.ndarray) -> DataFrame:
+    """What the model ``weights`` (outcomes x features) expects of each feature ``at`` with outcome ``y``."""
+    sent = bags.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = sent.value
+        total = np.zeros_like(weights)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            on = batch.column("on")
+            features, sizes = on.flatten().to_numpy(), on.value_lengths().to_numpy()
+            scores = np.add.reduceat(weights[:, features], np.r_[0, np.cumsum(sizes)[:-1]], axis=1)
+            odds = np.exp(scores - scores.max(0))
+            events = odds / odds.sum(0) * batch.column("n").to_numpy()
+            for row, share in zip(total, events):
+                row += np.bincount(features, np.repeat(share, sizes), len(row))
+        y, at = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(y, pa.int32()), pa.array(at, pa.int32()), pa.array(total[y, at])], names=["y", "at", "expected"])
+
+    sums = bags.select("n", "on").mapInArrow(run, "y int, at int, expected double")
+    return sums.groupBy("y", "at").agg(F.sum("expected").alias("expected"))
+
+
+# ------------------------------------------------------------ weights too many to ship
 def _wide(weights: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     return weights.groupBy("feature").agg(
         *[F.max(F.when(F.col("outcome") == y, F.col("weight"))).alias(f"w_{i}") for i, y in enumerate(outcomes)]
@@ -63,54 +128,17 @@ def _probabilities(joined: DataFrame, outcomes: Sequence[str], key: str) -> Data
     return scored
 
 
-def fit_maxent(
-    events: DataFrame,
-    key: str,
-    outcome: str,
-    features: str,
-    rounds: int = 10,
-    checkpoint_every: int = 3,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Returns the weight table (feature, outcome, weight) after ``rounds`` rounds."""
-    spark = events.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (
-        events.select(key, F.col(outcome).cast("string").alias("outcome"), F.explode(features).alias("feature"))
-        .repartition(n, key)
-        .checkpoint(eager=True)
-    )
-    big_c = events.agg(F.max(F.size(features))).first()[0] or 1
-    outcomes = sorted(r[0] for r in pairs.select("outcome").distinct().collect())
-    observed = pairs.groupBy("feature", "outcome").agg(F.count(F.lit(1)).cast("double").alias("observed"))
-    observed = observed.checkpoint(eager=True)
-    n_features = observed.select("feature").distinct().count()
+def _fit_by_joins(bags: DataFrame, observed: DataFrame, outcomes: Sequence[str], rounds: int, most: int) -> DataFrame:
+    """The same rounds with the weights as a table that is joined with the exploded bags."""
+    pairs = staged(bags.select("bag", "n", F.explode("features").alias("feature")), "exploded_bags")
     weights = observed.select("feature", "outcome", F.lit(0.0).alias("weight"))
-    feats = pairs.select(key, "feature")
-    for r in range(rounds):
-        joined = _join_weights(feats, _wide(weights, outcomes), n_features)
-        probs = _probabilities(joined, outcomes, key)
-        expected = probs.groupBy("feature").agg(*[F.sum(f"p_{i}").alias(f"e_{i}") for i in range(len(outcomes))])
-        exp_long = expected.select(
-            "feature",
-            F.explode(
-                F.array(*[F.struct(F.lit(y).alias("outcome"), F.col(f"e_{i}").alias("expected")) for i, y in enumerate(outcomes)])
-            ).alias("x"),
-        ).select("feature", "x.outcome", "x.expected")
-        weights = (
-            weights.join(observed, ["feature", "outcome"])
-            .join(exp_long, ["feature", "outcome"])
-            .select(
-                "feature",
-                "outcome",
-                (F.col("weight") + F.log(F.col("observed") / F.col("expected")) / F.lit(float(big_c))).alias("weight"),
-            )
-        )
-        if (r + 1) % checkpoint_every == 0 or r == rounds - 1:
-            weights = weights.checkpoint(eager=True)
-        else:
-            # Kept between checkpoints so the next round does not recompute this one.
-            weights = weights.persist()
+    for _ in range(rounds):
+        known = _probabilities(pairs.join(_wide(weights, outcomes), "feature"), outcomes, "bag")
+        sums = known.groupBy("feature").agg(*[F.sum(F.col(f"p_{i}") * F.col("n")).alias(f"e_{i}") for i in range(len(outcomes))])
+        each = F.explode(F.array(*[F.struct(F.lit(y).alias("outcome"), F.col(f"e_{i}").alias("expected")) for i, y in enumerate(outcomes)]))
+        expected = sums.select("feature", each.alias("x")).select("feature", "x.*")
+        weights = staged(weights.join(observed, ["feature", "outcome"]).join(expected, ["feature", "outcome"]).select(
+            "feature", "outcome", (F.col("weight") + F.log(F.col("observed") / F.col("expected")) / most).alias("weight")), "feature_weights")
     return weights
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from helpers import duck, sf_dir
+from learnkit.models import maxent
 from learnkit.models.maxent import fit_maxent, score_maxent
 from learnkit.plans import click_models
 from learnkit.sources.tables import CLICK_MODEL_COLUMNS
@@ -53,7 +54,9 @@ def test_zero_rounds_all_zero(spark):
     assert {r[2] for r in fit_maxent(df, "id", "outcome", "features", rounds=0).collect()} == {0.0}
 
 
-def test_click_weights_match_reference(spark):
+@pytest.mark.parametrize("limit", [0, maxent.BROADCAST_FEATURE_LIMIT])
+def test_click_weights_match_reference(spark, monkeypatch, limit):
+    monkeypatch.setattr(maxent, "BROADCAST_FEATURE_LIMIT", limit)
     d = sf_dir("sf0.001")
     got = {(r[0], r[1]): r[2] for r in click_models.maxent_weights(spark, d, rounds=3).collect()}
     cols = ", ".join(CLICK_MODEL_COLUMNS)

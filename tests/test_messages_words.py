@@ -84,6 +84,13 @@ def test_join_segmentation_equals_trie(spark):
     assert a == b
 
 
+def test_most_probable_join_equals_shipped_lexicon(spark, monkeypatch):
+    d = sf_dir("odd")
+    shipped = {r[0]: r[1] for r in ms.frequency_segmentation(spark, d).collect()}
+    monkeypatch.setattr(seg, "BROADCAST_WORD_LIMIT", 0)
+    assert {r[0]: r[1] for r in ms.frequency_segmentation(spark, d).collect()} == shipped
+
+
 def _all_cuts_best(text, counts, total):
     """Exhaustive search for short texts: best score, then longer first differing piece."""
     best = None
