@@ -5,8 +5,8 @@ Two documents link when they share at least ``percent`` of their shingles.
 * Documents with the same shingles are one node from the start.
 * Shingles are ordered from rare to frequent by a sketch that counts every
   shingle of the corpus.  Linked documents must share one of the first few in
-  that order (the prefix), and sizes and places in the prefix rule out most of
-  the rest.
+  that order (the prefix), and sizes, places in the prefix and the number of
+  shingles that two prefixes share rule out most of the rest.
 * Nodes with the same prefix and size are collapsed into one group.  Groups are
   compared, and only the members of groups that may link are expanded and
   verified on their whole sets.
@@ -133,7 +133,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     described = stage(describe(docs, frequency_classes(docs, width), width, percent), "shingle_prefixes")
     full = described.where("n > 0")
-    nodes = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first(F.xxhash64("prefix", "n")).alias("group"))
+    rows = full.groupBy("node", "key").agg(F.first("n").alias("n"), F.first(F.xxhash64("prefix", "n")).alias("group"), F.count("*").alias("rows"))
+    nodes = rows.groupBy("node").agg(  # `once`: a single row has the node's smallest key
+        F.min("key").alias("key"), F.first("n").alias("n"), F.first("group").alias("group"),
+        F.coalesce(F.min_by("rows", "key") == 1, F.lit(False)).alias("once"))
     nodes = stage(nodes, "shingle_nodes")
     groups = full.dropDuplicates(["node"]).select(F.xxhash64("prefix", "n").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     # Groups that no other shares a shingle with drop out here.
@@ -146,7 +149,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     heads = nodes.groupBy("group").agg(F.min("node").alias("head"), F.count("*").alias("members"))
     inside = nodes.join(heads.where("members > 1"), "group").where("node != head").select(F.col("node").alias("x"), F.col("head").alias("y"))
     candidates = _expand(pairs, nodes, heads).unionByName(inside).distinct()
-    links = stage(_verify(candidates, nodes, docs, width, percent), "shingle_links")
+    links = stage(_verify(_similar_prefixes(candidates, full, percent), nodes, docs, width, percent), "shingle_links")
     parts = stage(_component_of(nodes, links), "shingle_components")
 
     # Everything that may still link across components, completely.
@@ -158,7 +161,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         (F.col("a.part") != F.col("b.part")) & once & _may_link(percent)).select(F.col("a.node").alias("x"), F.col("b.node").alias("y"))
     grouped = nodes.join(heads.where("members > 1"), "group").join(parts, "node")
     within = grouped.alias("a").join(grouped.alias("b"), "group").where("a.part < b.part").select(F.col("a.node").alias("x"), F.col("b.node").alias("y"))
-    rest = _verify(open_pairs.unionByName(within).distinct(), nodes, docs, width, percent)
+    open_pairs = _similar_prefixes(open_pairs.unionByName(within).distinct(), full, percent)
+    rest = _verify(open_pairs, nodes, docs, width, percent)
     links = stage(rest.unionByName(links), "shingle_links")
 
     parts = _component_of(nodes, links).join(nodes.select("node", "key"), "node")
@@ -180,11 +184,29 @@ def _component_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.select("node").join(found, "node", "left").select("node", F.coalesce("part", "node").alias("part"))
 
 
+def _similar_prefixes(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (x, y) whose prefixes have enough in common for a link.
+
+    Of the two prefixes, take the one that ends first in the common order.  What
+    the sets share up to there is in both prefixes, and the rest of its own set
+    bounds what they share after it.  Documents that only have a passage in
+    common go here, before whole sets are sent.
+    """
+    pairs = stage(pairs, "shingle_candidates")
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
+    short = full.select("node", "n", "prefix").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    both = pairs.join(short.select(F.col("node").alias("x"), F.col("n").alias("n"), F.col("prefix").alias("p")), "x").join(
+        short.select(F.col("node").alias("y"), F.col("n").alias("m"), F.col("prefix").alias("q")), "y")
+    rest = F.greatest(F.col("n") - F.size("p"), F.col("m") - F.size("q"))
+    common = F.least("n", "m", F.size(F.array_intersect("p", "q")) + rest)
+    return both.where(100 * common >= percent * (F.col("n") + F.col("m") - common)).select("x", "y")
+
+
 def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (x, y) whose whole shingle sets are similar enough."""
     pairs = stage(pairs, "shingle_pairs")
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
-    keys = wanted.join(nodes, "node").select("key").distinct()
+    keys = wanted.join(nodes, "node").select("node", "key", "once")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,8 +216,15 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
                     [pa.array([set_name(f) for f in found], pa.int64()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
                     names=["node", "shingles"])
 
-    held = docs.join(keys.withColumnRenamed("key", "wanted"), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
-    held = stage(held.select("text").mapInArrow(tidy(sets), "node long, shingles array<long>").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
+    def read_sets(keys: DataFrame) -> DataFrame:
+        held = docs.join(keys.select(F.col("key").alias("wanted")), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
+        return held.select("text").mapInArrow(tidy(sets), "node long, shingles array<long>").join(keys, "node", "left_semi")
+
+    held = read_sets(keys.where("once"))
+    repeated = keys.where("not once")
+    if repeated.head(1):  # only sets of repeated rows have to be sent to drop the extra ones
+        held = held.unionByName(read_sets(repeated).dropDuplicates(["node"]))
+    held = stage(held, "shingle_sets")
     both = pairs.join(held.select(F.col("node").alias("x"), F.col("shingles").alias("s")), "x").join(
         held.select(F.col("node").alias("y"), F.col("shingles").alias("t")), "y")
     common = F.size(F.array_intersect("s", "t"))
