@@ -29,6 +29,20 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_among(df: DataFrame, column: str, keys: DataFrame, bits: int = 24) -> DataFrame:
+    """All rows of ``df`` whose ``column`` is among the same column of ``keys``, and few others.
+
+    Tasks get a bit map of the hashed keys, of at most 2**bits bits, so most rows
+    drop out before an exact join would have to send them.  Far more keys than
+    bits let more rows pass, never fewer.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(2**bits))
+    word, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    held = keys.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    read = df.select("*", word.alias("_word"), place.alias("_place")).join(F.broadcast(held), "_word")
+    return read.where(F.col("_bits").bitwiseAND(bit) != 0).select(*df.columns)
+
+
 def text_chunks(texts: list[str | None], chars: int = 250_000) -> Iterator[tuple[int, list[str]]]:
     """Whole texts (nulls as empty ones) in runs of about ``chars`` characters, with the place of the first."""
     first, size, held = 0, 0, []

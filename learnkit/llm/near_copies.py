@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnkit.llm.corpus import stage, text_chunks, tidy
+from learnkit.llm.corpus import likely_among, stage, text_chunks, tidy
 from learnkit.llm.word_hashes import word_hashes
 from learnkit.operators.components import connected
 
@@ -194,7 +194,7 @@ def _similar_prefixes(pairs: DataFrame, full: DataFrame, percent: int) -> DataFr
     """
     pairs = stage(pairs, "shingle_candidates")
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
-    short = full.select("node", "n", "prefix").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    short = likely_among(full.select("node", "n", "prefix"), "node", wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"])
     both = pairs.join(short.select(F.col("node").alias("x"), F.col("n").alias("n"), F.col("prefix").alias("p")), "x").join(
         short.select(F.col("node").alias("y"), F.col("n").alias("m"), F.col("prefix").alias("q")), "y")
     rest = F.greatest(F.col("n") - F.size("p"), F.col("m") - F.size("q"))
@@ -217,7 +217,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
                     names=["node", "shingles"])
 
     def read_sets(keys: DataFrame) -> DataFrame:
-        held = docs.join(keys.select(F.col("key").alias("wanted")), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
+        held = likely_among(docs, "key", keys).join(keys.select(F.col("key").alias("wanted")), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
         return held.select("text").mapInArrow(tidy(sets), "node long, shingles array<long>").join(keys, "node", "left_semi")
 
     held = read_sets(keys.where("once"))

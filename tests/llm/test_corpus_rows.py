@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnkit.llm import language_profiles, near_copies, page_text, phrase_index, pseudonyms, quality_vote, repeated_passages, web_archive
+from learnkit.llm.corpus import likely_among
 from learnkit.llm.loser_tree import front_code, front_decode, merge_runs
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -277,3 +278,13 @@ def test_language_profiles(spark, docs):
     assert all(got[i].lang_pred == lang and 0.5 < got[i].score <= 1 for i, _, lang in rows[40:80])
     assert (got[90].lang_pred, got[91].lang_pred, got[90].score) == ("und", "und", 0.0)
     assert {r.lang_pred for r in language_profiles.predict_language(docs, profiles.limit(0)).collect()} == {"und"}
+
+
+def test_likely_among_keeps_every_wanted_row(spark):
+    rows = spark.createDataFrame([(i if i % 50 else None, f"t{i}") for i in range(2000)], "key long, text string")
+    keys = rows.where("key % 7 = 0 or key is null").select("key")
+    found = {r["text"] for r in likely_among(rows, "key", keys).collect()}
+    wanted = {f"t{i}" for i in range(2000) if i % 7 == 0 or i % 50 == 0}
+    assert wanted <= found and len(found) < len(wanted) + 20
+    assert {r["text"] for r in likely_among(rows, "key", keys, bits=6).collect()} >= wanted  # a full map lets all pass
+    assert likely_among(rows, "key", keys.limit(0)).count() == 0
