@@ -55,11 +55,11 @@ def train(
     shards: int | None = None, min_rows_per_shard: int = 2000,
 ) -> DataFrame:
     """(tid, vector) after ``rounds`` rounds over ``rows`` (key, label, ids); vectors are float32 bytes."""
-    rows = rows.where(F.size("ids") > 0).select("label", "ids", F.xxhash64(key).alias("place")).checkpoint(eager=True)
+    rows = rows.where(F.size("ids") > 0).select("label", "ids", F.col(key).alias("place")).checkpoint(eager=True)
     total = rows.count()
     if shards is None:
         shards = max(1, min(default_parallelism(spark), total // max(1, min_rows_per_shard)))
-    data = rows.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
+    data = rows.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
     used = data.select("shard", F.explode(F.array_distinct(F.concat("ids", F.array(F.lit(OUTPUT))))).alias("tid"))
     used = used.distinct().checkpoint(eager=True)
     per_block = max(1, BLOCK_VALUES // (net.dim * (shards + 1)))
