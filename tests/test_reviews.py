@@ -1,6 +1,7 @@
 """Review jobs against DuckDB reference SQL and brute-force NumPy/Python versions."""
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -158,3 +159,12 @@ def test_length_quantiles_rank_error(spark, data_dir):
         lo = sum(1 for x in xs if x < r["length_at"])
         hi = sum(1 for x in xs if x <= r["length_at"])
         assert lo <= (r["q"] + 0.01) * n and hi >= (r["q"] - 0.01) * n
+
+
+def test_flat_sequences_are_written_as_gzipped_csv(spark, small_dir, tmp_path):
+    out = str(tmp_path / "csv")
+    rows = rv.sequences_flat(spark, small_dir, out_path=out).collect()
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert files and all(f.endswith(".gz") for f in files)
+    lines = [r[0].split(",") for r in spark.read.text(out).collect()]
+    assert len(lines) == len(rows) and {len(x) for x in lines} == {1 + len(rows[0]["values"])}
