@@ -223,3 +223,16 @@ def test_subword_vectors_cover_unseen_words(spark):
     assert any(not r["in_vocabulary"] and r["vector"] is not None for r in rows)
     for r in rows:
         assert (r["vector"] is None) == (r["ngrams_used"] == 0)
+
+
+def test_texts_of_one_template_are_not_all_compared(spark):
+    """Only texts whose differing parts are alike become candidates, however much text they share."""
+    from learnkit.operators.similarity import _pairs_by_rests, edit_distance_join
+
+    codes = [f"{k * 7919 % 10**6:06d}" for k in range(400)]  # codes and message made up for the test
+    texts = [f"Your parcel {code} has arrived at the shop." for code in codes]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    want = {(a, b, lev(a, b)) for a in codes for b in codes if a < b and lev(a, b) <= 2}
+    got = {(r[0].split()[2], r[1].split()[2], r[2]) for r in edit_distance_join(df, "s", 2).collect()}
+    assert got == want
+    assert _pairs_by_rests(df, 2).count() < 2000  # of 79,800 pairs
