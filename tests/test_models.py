@@ -99,6 +99,24 @@ def test_topic_model_shape(spark, data_dir):
         assert ws == sorted(ws, reverse=True) and all(0 < w <= 1 for w in ws)
 
 
+def test_topic_likelihood_equals_the_models_own(spark):
+    """Term counts made up for the test, one document without terms among them."""
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import Vectors
+    from pyspark.sql import functions as F
+
+    from learnkit.models.topic_likelihood import document_bound, topics_bound
+
+    rows = [(Vectors.sparse(12, {(d % 3) * 4 + t: 1.0 + (d * t) % 5 for t in range(4)}),) for d in range(30)]
+    docs = spark.createDataFrame([*rows, (Vectors.sparse(12, {}),)], ["counts"])
+    model = LDA(k=3, maxIter=5, featuresCol="counts", seed=1).fit(docs)
+    weights = model.topicsMatrix().toArray().T
+    mixed = model.transform(docs).select("counts", vector_to_array("topicDistribution").alias("mixture"))
+    found = mixed.agg(F.sum(document_bound(spark, model, weights, "counts", "mixture"))).first()[0] + topics_bound(weights, 1 / 3)
+    assert abs(found / model.logLikelihood(docs) - 1) < 1e-3
+
+
 def test_click_prediction(spark, data_dir):
     out = click_models.click_prediction(spark, data_dir)
     rows = out.collect()
