@@ -13,3 +13,10 @@ def test_mean_vectors_send_a_word_once_per_block(spark):
     means = mean_vectors(docs, "id", "tokens", vectors)
     assert sorted(map(tuple, means.collect())) == [("a", 3, [2.0, 3.0]), ("b", 0, None), ("c", 0, None)]
     assert "FlatMapCoGroupsInArrow" in _plan(means) and "ObjectHashAggregate" not in _plan(means)
+
+
+def test_sequences_carry_their_label_along(spark, small_dir):
+    from learnkit.plans import reviews
+
+    plan = _plan(reviews.sequences(spark, small_dir))
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan.split("FlatMapCoGroupsInArrow")[0]
