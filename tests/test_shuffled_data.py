@@ -30,3 +30,14 @@ def test_character_scores_are_looked_up_without_moving_positions(spark):
     texts = spark.createDataFrame([(1, 0, "abab"), (2, 1, "baba")], "id long, label int, text string")
     plan = _plan(score_char_lm(fit_char_lm(texts, "id", F.col("text"), "label"), texts, "id", F.col("text")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_indexes_travel_to_the_rows(spark):
+    from learnkit.plans.clicks import with_indexes
+
+    # Rows made up for the test.
+    rows = spark.createDataFrame([("1", "a", "x"), ("2", "b", None), ("3", "c", "x")], "id string, p string, q string")
+    index = spark.createDataFrame([("p", "a", 1), ("p", "b", 0), ("q", "x", 0)], "column_name string, value string, index int")
+    found = with_indexes(rows, index, ["p", "q"], {"p": 2, "q": 1})
+    assert sorted(map(tuple, found.collect())) == [("1", 1, 0), ("2", 0, None), ("3", None, 0)]
+    assert "Exchange hashpartitioning" not in _plan(found) and "Generate" not in _plan(found)
