@@ -41,3 +41,10 @@ def test_indexes_travel_to_the_rows(spark):
     found = with_indexes(rows, index, ["p", "q"], {"p": 2, "q": 1})
     assert sorted(map(tuple, found.collect())) == [("1", 1, 0), ("2", 0, None), ("3", None, 0)]
     assert "Exchange hashpartitioning" not in _plan(found) and "Generate" not in _plan(found)
+
+
+def test_one_hot_slots_are_looked_up_in_place(spark, small_dir):
+    from learnkit.plans import clicks
+
+    plan = _plan(clicks.one_hot_features(spark, small_dir))
+    assert "Exchange hashpartitioning" not in plan and "Generate" not in plan
