@@ -168,3 +168,9 @@ def test_flat_sequences_are_written_as_gzipped_csv(spark, small_dir, tmp_path):
     assert files and all(f.endswith(".gz") for f in files)
     lines = [r[0].split(",") for r in spark.read.text(out).collect()]
     assert len(lines) == len(rows) and {len(x) for x in lines} == {1 + len(rows[0]["values"])}
+
+
+def test_fingerprints_hold_no_shingles(spark):
+    found = rv.shingle_fingerprints(spark, sf_dir("odd"))
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", found._jdf.queryExecution().optimizedPlan().toString())
+    assert grouped and not any("shingle" in keys for keys in grouped)
