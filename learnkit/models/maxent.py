@@ -11,7 +11,7 @@ with C the largest number of features of any event, all from the same
 round's P.
 
 What an event adds to the expectations depends on its features alone, so equal
-bags are merged into one row that holds its features as numbers and how many
+bags are merged into one row that holds their features as numbers and how many
 events it stands for.  In a round every task reads its bags, adds up what it
 expects of each feature, and only these sums are shuffled.  The weights, one
 vector per outcome, go to all tasks while there are at most
@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from learnkit.operators.ordering import global_position
 from learnkit.session import staged
 
 # Weight tables up to this many features are shipped to every task.
@@ -44,38 +43,59 @@ def feature_strings(cols: Sequence[str]) -> Column:
     )
 
 
-def merged_events(events: DataFrame, features: str) -> DataFrame:
-    """One row per different bag of features: ``bag``, ``features`` and the number of events ``n``."""
-    bags = events.groupBy(F.sort_array(features).alias("features")).agg(F.count("*").alias("n")).where(F.size("features") > 0)
+def merged_events(events: DataFrame) -> DataFrame:
+    """One row per different list of ``features``: ``bag``, ``features`` and the number of events ``n``."""
+    bags = events.groupBy("features").agg(F.count("*").alias("n"))
     return staged(bags.withColumn("bag", F.monotonically_increasing_id()), "event_bags")
 
 
+def numbered_bags(events: DataFrame, names: np.ndarray) -> DataFrame:
+    """Every different list ``on`` of features and its number of events ``n``.
+
+    A feature's number is the place of its hash in the sorted ``names``, which
+    every task has, so events are merged as short lists of numbers.
+    """
+    sent = events.sparkSession.sparkContext.broadcast(names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(0)
+            ends = np.r_[0, np.cumsum(hashes.value_lengths().to_numpy())]
+            places = np.searchsorted(sent.value, hashes.flatten().to_numpy())
+            on = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, pa.int32()))
+            yield pa.RecordBatch.from_arrays([on], names=["on"])
+
+    hashed = events.select(F.transform("features", lambda f: F.xxhash64(f)).alias("hashes"))
+    return staged(hashed.mapInArrow(run, "on array<int>").groupBy("on").agg(F.count("*").alias("n")), "numbered_bags")
+
+
 def fit_maxent(events: DataFrame, key: str, outcome: str, features: str, rounds: int = 10) -> DataFrame:
     """Returns the weight table (feature, outcome, weight) after ``rounds`` rounds."""
-    pairs = events.select(F.col(outcome).cast("string").alias("outcome"), F.explode(features).alias("feature"))
-    observed = staged(pairs.groupBy("feature", "outcome").agg(F.count("*").cast("double").alias("observed")), "observed_features")
-    names = observed.select("feature").distinct()
+    read = events.select(F.col(outcome).cast("string").alias("outcome"), F.col(features).alias("features"))
+    bags = staged(read, "outcome_events").where(F.size("features") > 0)  # the only pass over ``events``
+    pairs = bags.select("outcome", F.explode("features").alias("feature"))
+    observed = staged(pairs.groupBy("feature", "outcome").agg(F.count("*").cast("double").alias("observed")).withColumn(
+        "name", F.xxhash64("feature")), "observed_features")
     outcomes = sorted(r[0] for r in observed.select("outcome").distinct().collect())
-    most = events.agg(F.max(F.size(features))).first()[0] or 1
-    bags = merged_events(events, features)
-    if names.count() > BROADCAST_FEATURE_LIMIT:
-        return _fit_by_joins(bags, observed, outcomes, rounds, most)
-
-    numbered = staged(global_position(names, [F.col("feature")], "at").withColumn("at", (F.col("at") - 1).cast("int")), "numbered_features")
-    exploded = bags.select("bag", "n", F.explode("features").alias("feature")).join(numbered, "feature")
-    held = staged(exploded.groupBy("bag", "n").agg(F.collect_list("at").alias("on")).select("n", "on"), "numbered_bags")
+    most = bags.agg(F.max(F.size("features"))).first()[0] or 1
+    different, hashes = observed.agg(F.count_distinct("feature"), F.count_distinct("name")).first()
+    if different > BROADCAST_FEATURE_LIMIT or hashes < different:
+        return _fit_by_joins(merged_events(bags), observed.drop("name"), outcomes, rounds, most)
+
     place = F.array_position(F.array(*map(F.lit, outcomes)), F.col("outcome")) - 1 if outcomes else F.lit(0)
-    table = observed.join(numbered, "feature").select("at", place.cast("int").alias("y"), "observed").toArrow()  # as large as the model
-    at, y, seen = (table[c].to_numpy() for c in ("at", "y", "observed"))
+    table = observed.select("name", place.cast("int").alias("y"), "observed").toArrow()  # as large as the model
+    name, y, seen = (table[c].to_numpy() for c in ("name", "y", "observed"))
+    names, at = np.unique(name, return_inverse=True)
+    held = numbered_bags(bags, names)
 
-    weights = np.zeros((len(outcomes), int(at.max(initial=-1)) + 1))
+    weights = np.zeros((len(outcomes), len(names)))
     for _ in range(rounds):
         found = expectations(held, weights).toArrow()
         expected = np.zeros_like(weights)
         expected[found["y"].to_numpy(), found["at"].to_numpy()] = found["expected"].to_numpy()
         weights[y, at] += np.log(seen / expected[y, at]) / most
-    fitted = pa.table({"at": at, "outcome": pa.array([outcomes[i] for i in y], pa.string()), "weight": weights[y, at]})
-    return numbered.join(events.sparkSession.createDataFrame(fitted), "at").select("feature", "outcome", "weight")
+    fitted = pa.table({"name": name, "outcome": pa.array([outcomes[i] for i in y], pa.string()), "weight": weights[y, at]})
+    return observed.join(events.sparkSession.createDataFrame(fitted), ["name", "outcome"]).select("feature", "outcome", "weight")
 
 
 def expectations(bags: DataFrame, weights: np.ndarray) -> DataFrame:

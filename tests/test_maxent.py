@@ -49,6 +49,20 @@ def test_small_example(spark):
     assert abs(p["p_A"] - 0.627115) < 1e-6
 
 
+def test_events_are_read_once(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "staged", lambda df, job: df.localCheckpoint())
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(1, "1", ["a"]), (2, "0", ["a", "b"]), (3, "0", None)], "id long, outcome string, features array<string>")
+    fit_maxent(df.mapInArrow(count, df.schema), "id", "outcome", "features", rounds=1).collect()
+    assert read.value == 3
+
+
 def test_zero_rounds_all_zero(spark):
     df = spark.createDataFrame([(1, "1", ["a"]), (2, "0", ["a", "b"])], "id long, outcome string, features array<string>")
     assert {r[2] for r in fit_maxent(df, "id", "outcome", "features", rounds=0).collect()} == {0.0}
