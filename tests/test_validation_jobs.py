@@ -84,3 +84,17 @@ def test_tree_keeps_every_species(spark, data_dir, tmp_path):
     rows.withColumn("species", fourth).write.parquet(f"{tmp_path}/specimens.parquet")
     found = specimen_models.decision_tree(spark, str(tmp_path)).select("species").distinct().collect()
     assert {r[0] for r in found} == {"alpina", "vernalis", "montana", "palustris"}
+
+
+def test_templates_are_compared_once(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+    pairs = spark.createDataFrame([("a", "b", 1)], "a string, b string, distance int")
+
+    def count(batches):
+        for batch in batches:
+            compared.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(ms, "edit_distance_join", lambda *_: pairs.mapInArrow(count, pairs.schema))
+    ms.campaigns(spark, sf_dir("odd")).collect()
+    assert compared.value == 1
