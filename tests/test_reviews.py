@@ -170,7 +170,9 @@ def test_flat_sequences_are_written_as_gzipped_csv(spark, small_dir, tmp_path):
     assert len(lines) == len(rows) and {len(x) for x in lines} == {1 + len(rows[0]["values"])}
 
 
-def test_fingerprints_hold_no_shingles(spark):
-    found = rv.shingle_fingerprints(spark, sf_dir("odd"))
+def test_fingerprints_hold_no_shingles(spark, tmp_path):
+    rows = [("r1", "train", 1, "made up for this test")]
+    spark.createDataFrame(rows, "review_id string, split string, sentiment int, review string").write.parquet(f"{tmp_path}/reviews.parquet")
+    found = rv.shingle_fingerprints(spark, str(tmp_path))
     grouped = re.findall(r"Aggregate \[([^\]]*)\]", found._jdf.queryExecution().optimizedPlan().toString())
     assert grouped and not any("shingle" in keys for keys in grouped)
