@@ -86,7 +86,9 @@ def test_tree_keeps_every_species(spark, data_dir, tmp_path):
     assert {r[0] for r in found} == {"alpina", "vernalis", "montana", "palustris"}
 
 
-def test_templates_are_compared_once(spark, monkeypatch):
+def test_templates_are_compared_once(spark, monkeypatch, tmp_path):
+    # Messages made up for this test.
+    spark.sql("SELECT id AS msg_id, 'sender' AS sender, char(97 + id) AS text, timestamp_ntz'2024-01-01' AS sent_at FROM range(3)").write.parquet(f"{tmp_path}/short_messages.parquet")
     compared = spark.sparkContext.accumulator(0)
     pairs = spark.createDataFrame([("a", "b", 1)], "a string, b string, distance int")
 
@@ -96,5 +98,5 @@ def test_templates_are_compared_once(spark, monkeypatch):
             yield batch
 
     monkeypatch.setattr(ms, "edit_distance_join", lambda *_: pairs.mapInArrow(count, pairs.schema))
-    ms.campaigns(spark, sf_dir("odd")).collect()
+    ms.campaigns(spark, str(tmp_path)).collect()
     assert compared.value == 1
